@@ -1,0 +1,76 @@
+"""Keyed tables updated by merge, kept as committed Parquet snapshots.
+
+Plain Parquet cannot be rewritten in place by a job that reads it, so a merge
+writes a complete new snapshot beside the old one and then appends one row to
+a small version log (``_versions``).  Readers take the highest logged
+version, so a merge interrupted before its log row leaves the previous
+snapshot in force, and re-running it gives the same result.  Where a table
+format with ``MERGE`` is installed the same merge rule can be applied there.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _versions_path(root: str) -> str:
+    return os.path.join(root, "_versions")
+
+
+def current_path(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest committed snapshot under ``root``, or None."""
+    try:
+        log = spark.read.parquet(_versions_path(root))
+    except AnalysisException:
+        return None
+    row = log.orderBy(F.col("version").desc()).select("path").first()
+    return row.path if row else None
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    path = current_path(spark, root)
+    return spark.read.parquet(path) if path else None
+
+
+def commit_snapshot(spark: SparkSession, root: str, df: DataFrame) -> str:
+    """Write ``df`` as the next snapshot and log it; returns its path."""
+    try:
+        last = spark.read.parquet(_versions_path(root)).agg(F.max("version")).first()[0]
+    except AnalysisException:
+        last = None
+    version = (last or 0) + 1
+    path = os.path.join(root, f"snapshot-{version:08d}-{uuid.uuid4().hex[:8]}")
+    df.write.mode("errorifexists").parquet(path)
+    log = spark.createDataFrame([(version, path)], "version BIGINT, path STRING").withColumn(
+        "committed_ts", F.localtimestamp()
+    )
+    log.coalesce(1).write.mode("append").parquet(_versions_path(root))
+    return path
+
+
+def merge_snapshot(
+    spark: SparkSession,
+    root: str,
+    updates: DataFrame,
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``merge(current, updates)`` and commit the result as a new
+    snapshot; returns the committed table."""
+    merged = merge(read_current(spark, root), updates)
+    return spark.read.parquet(commit_snapshot(spark, root, merged))
+
+
+def upsert_by_key(current: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
+    """One row per key: the update's row where the key is updated, else the
+    current row.  Copies of one key in ``updates`` must be identical."""
+    fresh = updates.dropDuplicates([key])
+    if current is None:
+        return fresh
+    kept = current.join(fresh.select(key), key, "left_anti")
+    return kept.unionByName(fresh)
