@@ -189,30 +189,35 @@ def score_respondents(spark: SparkSession, data_dir: str, out_path: str | None =
     return spark.read.parquet(out_path)
 
 
-def train_diabetes_classifier_job(spark: SparkSession, data_dir: str, out_root: str | None = None
-                                  ) -> tuple[PipelineModel, DataFrame]:
-    """The whole learning job: split (with validation), oversample the
-    training rows, fit the wide network recording its history, test on
-    original test rows.  Returns the fitted model and one metrics row, and
-    writes the history table under ``out_root``."""
-    out_root = out_root or job_dir(spark, "training")
-    train, validation, test = split_parts(spark, data_dir, with_validation=True)
-    train = train.persist()
+def train_on_rows(spark: SparkSession, rows: DataFrame, out_root: str) -> tuple[PipelineModel, DataFrame]:
+    """The learning job on given learning rows (id, features, label): split
+    with validation, oversample the training rows, fit the wide network
+    recording its history (written under ``out_root``), test on original
+    test rows.  Returns the fitted model and one metrics row."""
+    parts = feat.validation_holdout(rows, SPLIT_SEED, TEST_SHARE, VALIDATION_SHARE)
+    train = smote(spark, parts.where(F.col("split") == "train").drop("split"), seed=SMOTE_SEED).persist()
+    validation = parts.where(F.col("split") == "validation").drop("split")
+    test = parts.where(F.col("split") == "test").drop("split")
     try:
         model, history = fit_in_steps(train, validation, MLP_WIDE)
         n_train = train.count()
     finally:
         train.unpersist()
-    rows = [(h["iteration"], h["loss"], h["val_loss"], h["accuracy"], h["val_accuracy"]) for h in history]
-    overwrite_table(spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1), os.path.join(out_root, "history"))
-    m = metrics(probability_of_positive(model, test))
-    result = m.select(
+    hist = [(h["iteration"], h["loss"], h["val_loss"], h["accuracy"], h["val_accuracy"]) for h in history]
+    overwrite_table(spark.createDataFrame(hist, HISTORY_SCHEMA).coalesce(1), os.path.join(out_root, "history"))
+    result = metrics(probability_of_positive(model, test)).select(
         F.lit(n_train).cast("bigint").alias("n_train"), F.col("n").alias("n_test"),
         F.col("accuracy").alias("test_accuracy"), F.col("log_loss").alias("test_log_loss"), "balanced_accuracy",
     )
     return model, result
 
 
+def train_diabetes_classifier_job(spark: SparkSession, data_dir: str, out_root: str | None = None
+                                  ) -> tuple[PipelineModel, DataFrame]:
+    """The whole learning job over the cleaned landed respondents."""
+    return train_on_rows(spark, learning_rows(spark, data_dir), out_root or job_dir(spark, "training"))
+
+
 def train_diabetes_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics row of the whole learning job."""
     return train_diabetes_classifier_job(spark, data_dir)[1]
