@@ -17,6 +17,9 @@ from surveyspark.operators.summaries import order_by_keys
 from surveyspark.plans.cleaning import cleaned_responses, responses
 from surveyspark.sources.tables import read_table
 
+WEIGHT_SUM_TYPE = "decimal(38,12)"
+
+
 def diabetic():
     """Rows whose cleaned diabetes status is positive."""
     return F.col("DIABETE3") == 1
@@ -61,13 +64,17 @@ def weighted_prevalence_by_state(spark: SparkSession, data_dir: str) -> DataFram
     a known weight."""
     cleaned = cleaned_responses(spark, data_dir, ("resp_id", "state_code", "final_weight"))
     one_each = cleaned.where(F.col("final_weight").isNotNull()).dropDuplicates(["resp_id"])
+    # Weights are summed as DECIMAL: the totals are then the same whatever
+    # the partitioning and order of rows, unlike floating-point sums.
+    w = F.col("final_weight").cast(WEIGHT_SUM_TYPE)
     agg = one_each.groupBy("state_code").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("final_weight").alias("weight_total"),
-        F.sum(F.when(diabetic(), F.col("final_weight")).otherwise(F.lit(0.0))).alias("__w1"),
+        F.sum(w).alias("__w"),
+        F.sum(F.when(diabetic(), w).otherwise(F.lit(0).cast(WEIGHT_SUM_TYPE))).alias("__w1"),
     )
-    return agg.select("state_code", "n", "weight_total",
-                      (F.col("__w1") / F.col("weight_total") * F.lit(100.0)).alias("weighted_prevalence"))
+    total = F.col("__w").cast("double")
+    return agg.select("state_code", "n", total.alias("weight_total"),
+                      (F.col("__w1").cast("double") / total * F.lit(100.0)).alias("weighted_prevalence"))
 
 
 def prevalence_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
