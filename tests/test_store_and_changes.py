@@ -94,3 +94,24 @@ def test_history_has_one_current_version(spark, sf001):
     cur = corrections.corrections_upsert(spark, sf001)
     assert hist.where("is_current").count() == cur.count()
     assert set(SURVEY_COLUMNS) <= set(hist.columns)
+
+
+def test_sequence_splits_a_hot_key_and_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    from surveyspark.operators.sequencing import sequence_within_key
+
+    # One key holds most rows, so the range sort spreads it over partitions.
+    rows = [(1, i, float(i % 97)) for i in range(6000)] + [(k, i, float(i)) for k in range(2, 60) for i in range(7)]
+    df = spark.createDataFrame(rows, "k BIGINT, t BIGINT, v DOUBLE").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sequence_within_key(spark, df, "k", [F.col("t")], lead_cols=["v"])
+        a = sorted(tuple(r) for r in got.select("k", "t", "seq", "next_v", "is_last").collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", F.row_number().over(w).alias("seq"), F.lead("v").over(w).alias("next_v"),
+                     F.lead("t").over(w).isNull().alias("is_last"))
+    b = sorted(tuple(r) for r in want.collect())
+    assert a == b
