@@ -99,9 +99,9 @@ def split_parts(spark: SparkSession, data_dir: str, with_validation: bool) -> tu
     return smote(spark, train, seed=SMOTE_SEED), validation, test
 
 
-def fit_and_test(spark: SparkSession, data_dir: str, spec: ModelSpec) -> tuple[PipelineModel, DataFrame]:
-    """Fit on oversampled training rows, test on original test rows; returns
-    the fitted model and one row of test metrics."""
+def _fit_on_split(spark: SparkSession, data_dir: str, spec: ModelSpec) -> tuple[PipelineModel, int, DataFrame]:
+    """Fit on oversampled training rows; returns the model, the number of
+    training rows and the original test rows."""
     train, _, test = split_parts(spark, data_dir, with_validation=False)
     train = train.persist()
     try:
@@ -109,6 +109,13 @@ def fit_and_test(spark: SparkSession, data_dir: str, spec: ModelSpec) -> tuple[P
         n_train = train.count()
     finally:
         train.unpersist()
+    return model, n_train, test
+
+
+def fit_and_test(spark: SparkSession, data_dir: str, spec: ModelSpec) -> tuple[PipelineModel, DataFrame]:
+    """Fit on oversampled training rows, test on original test rows; returns
+    the fitted model and one row of test metrics."""
+    model, n_train, test = _fit_on_split(spark, data_dir, spec)
     m = metrics(probability_of_positive(model, test))
     return model, m.select(
         F.lit(n_train).cast("bigint").alias("n_train"), F.col("n").alias("n_test"),
@@ -153,8 +160,7 @@ def fit_classifier(spark: SparkSession, data_dir: str, spec: ModelSpec = MLP_WID
 
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the wide network: n, accuracy, log_loss, positive_rate."""
-    model, _ = fit_and_test(spark, data_dir, MLP_WIDE)
-    _, _, test = split_parts(spark, data_dir, with_validation=False)
+    model, _, test = _fit_on_split(spark, data_dir, MLP_WIDE)
     return metrics(probability_of_positive(model, test)).select("n", "accuracy", "log_loss", "positive_rate")
 
 
@@ -179,7 +185,7 @@ def training_history(spark: SparkSession, data_dir: str, out_path: str | None =
 def score_respondents(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Risk probability and prediction for every cleaned respondent row,
     written to a scores table."""
-    model, _ = fit_and_test(spark, data_dir, MLP_WIDE)
+    model, _, _ = _fit_on_split(spark, data_dir, MLP_WIDE)
     rows = feat.assemble_features(cleaned_responses(spark, data_dir), classes=None)
     scored = probability_of_positive(model, rows).select(
         "resp_id", F.col("p").alias("probability"), (F.col("p") > 0.5).cast("int").alias("prediction")

@@ -107,3 +107,25 @@ def distinct_respondents_approx(spark: SparkSession, data_dir: str, rsd: float =
     return responses(spark, data_dir).groupBy("state_code", "survey_year").agg(
         F.approx_count_distinct("resp_id", rsd).alias("approx_respondents")
     )
+
+
+def prevalence_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diabetes prevalence per region over cleaned respondents, one row per
+    respondent: plain, and weighted by final_weight over rows with a weight.
+    States are summed first and only the per-state rows meet the reference."""
+    cleaned = cleaned_responses(spark, data_dir, ("resp_id", "state_code", "final_weight")).dropDuplicates(["resp_id"])
+    w = F.col("final_weight").cast(WEIGHT_SUM_TYPE)
+    per_state = cleaned.groupBy("state_code").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(diabetic()).alias("n_diabetes"),
+        F.sum(w).alias("w"),
+        F.sum(F.when(diabetic(), w)).alias("w1"),
+    )
+    ref = F.broadcast(states(spark, data_dir).select("state_code", "region"))
+    per_region = per_state.join(ref, "state_code").groupBy("region").agg(
+        F.sum("n").alias("n"), F.sum("n_diabetes").alias("n_diabetes"), F.sum("w").alias("w"), F.sum("w1").alias("w1"),
+    )
+    return per_region.select(
+        "region", "n", "n_diabetes", percent(F.col("n_diabetes"), F.col("n")).alias("prevalence"),
+        (F.coalesce(F.col("w1"), F.lit(0)).cast("double") / F.col("w").cast("double") * F.lit(100.0)).alias("weighted_prevalence"),
+    )

@@ -231,3 +231,61 @@ def store_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                    percent(F.col("__pos"), F.col("n_rows")).alias("pct_diabetes")),
         ["run_id"],
     )
+
+
+# Adult BMI categories (WHO cut-offs 18.5, 25 and 30), on _BMI5 = BMI x 100.
+BMI_CATEGORIES = (("underweight", None, 1850), ("normal", 1850, 2500), ("overweight", 2500, 3000), ("obese", 3000, None))
+
+
+def bmi_category_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diabetes prevalence by adult BMI category over the stored rows; rows
+    without a BMI form the 'unknown' category."""
+    df = stored_docs(spark, data_dir)
+    bmi = F.col("_BMI5")
+    cat = F.when(bmi.isNull(), F.lit("unknown"))
+    order = F.when(bmi.isNull(), F.lit(len(BMI_CATEGORIES)))
+    for i, (name, lo, hi) in enumerate(BMI_CATEGORIES):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (bmi >= lo)
+        if hi is not None:
+            cond = cond & (bmi < hi)
+        cat = cat.when(cond, F.lit(name))
+        order = order.when(cond, F.lit(i))
+    out = df.groupBy(cat.alias("bmi_category"), order.alias("__order")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("DIABETE3") == 1).alias("n_diabetes"),
+        F.avg(bmi).alias("avg_bmi"),
+    )
+    return out.orderBy("__order").select(
+        "bmi_category", "n", "n_diabetes", percent(F.col("n_diabetes"), F.col("n")).alias("prevalence"), "avg_bmi"
+    )
+
+
+def risk_factor_odds_ratios(spark: SparkSession, data_dir: str, z: float = 1.959963984540054) -> DataFrame:
+    """Odds ratio of diabetes for each yes/no risk factor, with a Woolf
+    confidence interval (``z`` = 1.96 for 95%), over stored rows whose factor
+    and diabetes status are both 0 or 1.  One global aggregate of four cells
+    per factor; ratio and interval are NULL when a cell is empty."""
+    df = stored_docs(spark, data_dir)
+    y = F.col("DIABETE3")
+    aggs = []
+    for f in RISK_FACTOR_COLUMNS:
+        x = F.col(f"`{f}`")
+        for name, xv, yv in (("a", 1, 1), ("b", 1, 0), ("c", 0, 1), ("d", 0, 0)):
+            aggs.append(F.count_if((x == xv) & (y == yv)).alias(f"{name}__{f}"))
+    wide = df.agg(*aggs)
+    rows = []
+    for f in RISK_FACTOR_COLUMNS:
+        a, b, c, d = (F.col(f"`{n}__{f}`") for n in "abcd")
+        ok = (a > 0) & (b > 0) & (c > 0) & (d > 0)
+        log_or = F.log(a.cast("double")) + F.log(d.cast("double")) - F.log(b.cast("double")) - F.log(c.cast("double"))
+        se = F.sqrt(F.lit(1.0) / a + F.lit(1.0) / b + F.lit(1.0) / c + F.lit(1.0) / d)
+        rows.append(F.struct(
+            F.lit(f).alias("factor"), (a + b + c + d).alias("n"),
+            a.alias("exposed_diabetic"), b.alias("exposed_other"), c.alias("unexposed_diabetic"), d.alias("unexposed_other"),
+            F.when(ok, F.exp(log_or)).alias("odds_ratio"),
+            F.when(ok, F.exp(log_or - F.lit(z) * se)).alias("ci_low"),
+            F.when(ok, F.exp(log_or + F.lit(z) * se)).alias("ci_high"),
+        ))
+    return wide.select(F.explode(F.array(*rows)).alias("__r")).select("__r.*")

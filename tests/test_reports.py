@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +81,9 @@ def test_report_tables_are_replaced(spark, sf0001, scratch):
      reports_sql.WEIGHTED_PREVALENCE_BY_STATE_SQL),
     ("prevalence_trend_by_year", population.prevalence_trend_by_year, reports_sql.PREVALENCE_TREND_BY_YEAR_SQL),
     ("mean_bmi_by_state", population.mean_bmi_by_state, reports_sql.MEAN_BMI_BY_STATE_SQL),
+    ("prevalence_by_region", population.prevalence_by_region, reports_sql.PREVALENCE_BY_REGION_SQL),
+    ("bmi_category_prevalence", reports.bmi_category_prevalence, reports_sql.BMI_CATEGORY_PREVALENCE_SQL),
+    ("risk_factor_odds_ratios", reports.risk_factor_odds_ratios, reports_sql.RISK_FACTOR_ODDS_RATIOS_SQL),
 ])
 def test_matches_sql(spark, sf001, name, query, sql):
     assert_matches_sql(query(spark, sf001), sf001, sql)
@@ -95,3 +101,21 @@ def test_approximate_summaries_within_bounds(spark, sf001, data_root):
         assert abs(r.approx_respondents - n) <= (0.05 * n if n >= 1000 else 10)
     q = reports.bmi_quantiles_approx(spark, sf001).collect()
     assert all(r.p25 <= r.p50 <= r.p75 <= r.p90 for r in q)
+
+
+def test_odds_ratio_of_a_known_table(spark, scratch):
+    # 2x2 table a=20, b=80, c=10, d=90: odds ratio (20*90)/(80*10) = 2.25.
+    ln_or = math.log(2.25)
+    se = math.sqrt(1 / 20 + 1 / 80 + 1 / 10 + 1 / 90)
+    rows = [(1, 1)] * 20 + [(1, 0)] * 80 + [(0, 1)] * 10 + [(0, 0)] * 90
+    path = os.path.join(scratch, "stored_docs.parquet")
+    cols = ["DIABETE3", "_RFBMI5", "_RFHYPE5", "TOLDHI2", "CHCKIDNY", "SMOKE100", "_RFDRHV5", "CVDSTRK3",
+            "_TOTINDA", "_FRTLT1", "_VEGLT1", "DIFFWALK", "HLTHPLN1", "MEDCOST"]
+    data = [(y, x, *[x] * 12) for x, y in rows]
+    spark.createDataFrame(data, ", ".join(f"{c} BIGINT" for c in cols)).write.parquet(path)
+    got = {r.factor: r for r in reports.risk_factor_odds_ratios(spark, scratch).collect()}
+    r = got["SMOKE100"]
+    assert (r.exposed_diabetic, r.exposed_other, r.unexposed_diabetic, r.unexposed_other) == (20, 80, 10, 90)
+    assert math.isclose(r.odds_ratio, 2.25)
+    assert math.isclose(r.ci_low, math.exp(ln_or - 1.959963984540054 * se))
+    assert math.isclose(r.ci_high, math.exp(ln_or + 1.959963984540054 * se))
