@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +115,26 @@ def test_resumable_intake_stores_each_file_once(spark, sf001, scratch):
     got = spark.read.parquet(store).select(*intake.OUTPUT_KEYS, *SURVEY_COLUMNS)
     want = intake.ingest_survey_extracts(spark, sf001, f"{scratch}/once")
     assert as_bag(got.collect()) == as_bag(want.collect())
+
+
+def test_real_files_read_like_the_tables(spark, sf0001, scratch):
+    from surveyspark.sources.files import list_objects, read_lines
+
+    files, lines = intake.bucket(spark, sf0001)
+    texts = {}
+    for r in lines.orderBy("file_path", "line_no").collect():
+        texts.setdefault(r.file_path, []).append(r.line)
+    root = f"{scratch}/bucket"
+    for path, ls in texts.items():
+        full = f"{root}/{path}"
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", encoding="utf-8", newline="\n") as fh:
+            fh.write("\n".join(ls) + "\n")
+    listed = list_objects(spark, root)
+    assert sorted(r.path for r in listed.collect()) == sorted(texts)
+    csv_paths = [r.path for r in ex.csv_objects(listed).collect()]
+    real_lines = read_lines(spark, root, csv_paths)
+    got = ex.read_extracts(listed, real_lines).collect()
+    want = ex.read_extracts(files, lines).collect()
+    assert as_bag(got) == as_bag(want)
+    assert [r.path for r in list_objects(spark, root, "*.csv").where(F.col("path").endswith(".CSV")).collect()] == []
