@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from surveyspark.codebook import SURVEY_COLUMNS
 from surveyspark.learning.features import assemble_features
 from surveyspark.plans import reports
+from surveyspark.operators.sql import union_by_name
 from surveyspark.plans.intake import bucket, ingest_extracts
 from surveyspark.plans.learning import train_on_rows
 from surveyspark.sources.store import STORED_DOCS_SCHEMA, conform
@@ -26,10 +27,7 @@ def reports_summary(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
         )
         for name, path in paths.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_by_name(parts)
 
 
 def survey_reports_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -54,7 +52,7 @@ def survey_end_to_end(spark: SparkSession, data_dir: str, out_root: str | None =
     run_id = ingest_extracts(files, lines, store_path, run_id=f"run-{uuid.uuid4().hex[:12]}")
     fresh = spark.read.parquet(store_path).where(F.col("run_id") == run_id)
     earlier = conform(reports.stored_docs(spark, data_dir), STORED_DOCS_SCHEMA)
-    stored = earlier.unionByName(conform(fresh, STORED_DOCS_SCHEMA))
+    stored = union_by_name([earlier, conform(fresh, STORED_DOCS_SCHEMA)])
     report_paths = reports.write_all_reports(spark, stored, os.path.join(root, "reports"))
     keyed = fresh.withColumn("row_key", F.xxhash64("source_path", "line_no"))
     rows = assemble_features(keyed.select("row_key", *SURVEY_COLUMNS), id_col="row_key").withColumnRenamed(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from surveyspark.operators import summaries as S
 from surveyspark.plans import population, reports, reports_sql
 
-from conftest import assert_matches_sql
+from conftest import as_bag, assert_matches_sql
 
 
 @pytest.fixture()
@@ -119,3 +119,12 @@ def test_odds_ratio_of_a_known_table(spark, scratch):
     assert math.isclose(r.odds_ratio, 2.25)
     assert math.isclose(r.ci_low, math.exp(ln_or - 1.959963984540054 * se))
     assert math.isclose(r.ci_high, math.exp(ln_or + 1.959963984540054 * se))
+
+
+@pytest.mark.parametrize("name", sorted(reports.REPORTS))
+def test_sql_form_equals_dataframe_form(spark, sf001, name):
+    stored = reports.stored_docs(spark, sf001)
+    via_sql = reports.report_via_sql(spark, stored, name)
+    direct = reports.REPORTS[name][0](stored)
+    assert via_sql.columns == direct.columns
+    assert as_bag(via_sql.collect()) == as_bag(direct.collect())
