@@ -129,3 +129,49 @@ def prevalence_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
         "region", "n", "n_diabetes", percent(F.col("n_diabetes"), F.col("n")).alias("prevalence"),
         (F.coalesce(F.col("w1"), F.lit(0)).cast("double") / F.col("w").cast("double") * F.lit(100.0)).alias("weighted_prevalence"),
     )
+
+
+# Six cleaned flags that mark a present risk factor when 1: overweight, high
+# blood pressure, high cholesterol, ever smoked, heavy drinking, stroke.
+RISK_COUNT_FLAGS = ("_RFBMI5", "_RFHYPE5", "TOLDHI2", "SMOKE100", "_RFDRHV5", "CVDSTRK3")
+
+
+def prevalence_by_risk_factor_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diabetes prevalence by how many of six risk flags a cleaned respondent
+    row carries (flag value 1); one aggregation pass."""
+    cleaned = cleaned_responses(spark, data_dir, ("resp_id",))
+    count = sum((F.col(f"`{c}`") == 1).cast("int") for c in RISK_COUNT_FLAGS)
+    out = cleaned.groupBy(count.alias("n_risk_factors")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(diabetic()).alias("n_diabetes")
+    )
+    return order_by_keys(
+        out.select("n_risk_factors", "n", "n_diabetes", percent(F.col("n_diabetes"), F.col("n")).alias("prevalence")),
+        ["n_risk_factors"],
+    )
+
+
+def age_standardized_prevalence_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diabetes prevalence per state, directly standardised to the age
+    distribution of all cleaned respondents, beside the crude prevalence.
+
+    Counts per (state, age band) and the overall age shares are small
+    aggregates; the standard weights are re-normalised over the bands a
+    state has, so a state without some bands is not penalised."""
+    cleaned = cleaned_responses(spark, data_dir, ("state_code",))
+    cells = cleaned.groupBy("state_code", "_AGEG5YR").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(diabetic()).alias("n_diabetes")
+    )
+    bands = cells.groupBy("_AGEG5YR").agg(F.sum("n").alias("band_n"))
+    weights = bands.select("_AGEG5YR", (F.col("band_n") / F.sum("band_n").over(Window.partitionBy())).alias("w"))
+    weighted = cells.join(weights, "_AGEG5YR")
+    per_state = weighted.groupBy("state_code").agg(
+        F.sum("n").alias("n"),
+        F.sum("n_diabetes").alias("n_diabetes"),
+        F.sum(F.col("w") * F.col("n_diabetes") / F.col("n")).alias("__wp"),
+        F.sum("w").alias("__w"),
+    )
+    return per_state.select(
+        "state_code", "n", "n_diabetes",
+        percent(F.col("n_diabetes"), F.col("n")).alias("crude_prevalence"),
+        (F.col("__wp") / F.col("__w") * F.lit(100.0)).alias("age_standardized_prevalence"),
+    )

@@ -84,6 +84,10 @@ def test_report_tables_are_replaced(spark, sf0001, scratch):
     ("prevalence_by_region", population.prevalence_by_region, reports_sql.PREVALENCE_BY_REGION_SQL),
     ("bmi_category_prevalence", reports.bmi_category_prevalence, reports_sql.BMI_CATEGORY_PREVALENCE_SQL),
     ("risk_factor_odds_ratios", reports.risk_factor_odds_ratios, reports_sql.RISK_FACTOR_ODDS_RATIOS_SQL),
+    ("prevalence_by_risk_factor_count", population.prevalence_by_risk_factor_count,
+     reports_sql.PREVALENCE_BY_RISK_FACTOR_COUNT_SQL),
+    ("age_standardized_prevalence_by_state", population.age_standardized_prevalence_by_state,
+     reports_sql.AGE_STANDARDIZED_PREVALENCE_BY_STATE_SQL),
 ])
 def test_matches_sql(spark, sf001, name, query, sql):
     assert_matches_sql(query(spark, sf001), sf001, sql)
