@@ -124,3 +124,16 @@ def test_logistic_beats_chance_on_held_out_rows(spark, sf001):
     _, result = learning.fit_and_test(spark, sf001, LOGISTIC)
     r = result.first()
     assert r.balanced_accuracy >= 0.6 and r.test_log_loss < math.log(2)
+
+
+def test_exact_neighbours_when_a_third_of_points_are_copies(spark):
+    rng = np.random.default_rng(8)
+    pts = [(i, [float(rng.integers(0, 30)), float(rng.integers(0, 30)), float(rng.integers(0, 3))]) for i in range(300)]
+    pts += [(1000 + i, [12.0, 12.0, 1.0]) for i in range(150)]
+    got = exact_neighbours(spark, _points(spark, pts), k=5, cell_rows=32).collect()
+    by = {}
+    for r in got:
+        by.setdefault(r.id, []).append((r.rank, r.neighbour_id, r.distance))
+    want = _brute(pts, 5)
+    assert set(by) == set(want)
+    assert all([(j, d) for _, j, d in sorted(lst)] == want[i] for i, lst in by.items())
