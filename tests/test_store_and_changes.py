@@ -106,7 +106,7 @@ def test_sequence_splits_a_hot_key_and_matches_a_window(spark):
     df = spark.createDataFrame(rows, "k BIGINT, t BIGINT, v DOUBLE").repartition(5)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        got = sequence_within_key(spark, df, "k", [F.col("t")], lead_cols=["v"])
+        got = sequence_within_key(spark, df, "k", [F.col("t")], lead_cols=["v"], max_key_rows=100)
         a = sorted(tuple(r) for r in got.select("k", "t", "seq", "next_v", "is_last").collect())
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -115,3 +115,12 @@ def test_sequence_splits_a_hot_key_and_matches_a_window(spark):
                      F.lead("t").over(w).isNull().alias("is_last"))
     b = sorted(tuple(r) for r in want.collect())
     assert a == b
+
+
+def test_sequence_small_keys_use_a_window(spark):
+    from surveyspark.operators.sequencing import sequence_within_key
+
+    df = spark.createDataFrame([(k, i, float(i)) for k in range(5) for i in range(4)], "k BIGINT, t BIGINT, v DOUBLE")
+    got = sorted(tuple(r) for r in sequence_within_key(spark, df, "k", [F.col("t")], ["v"]).select(
+        "k", "t", "seq", "next_v", "is_last").collect())
+    assert got == sorted((k, i, i + 1, float(i + 1) if i < 3 else None, i == 3) for k in range(5) for i in range(4))
