@@ -2,7 +2,7 @@
 
 All aggregate before they join: the cleaned rows collapse to one row per
 state (or year and sex) in a partial aggregate, and only that small result
-meets the 54-row state reference, which is broadcast because its size is
+meets the 54-row state table, which is broadcast because its size is
 fixed.  A state holding a large share of all rows therefore never lands in a
 single join or window task.
 """
@@ -37,7 +37,7 @@ def state_counts(cleaned: DataFrame) -> DataFrame:
 
 def prevalence_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prevalence per state with name and region; codes absent from the
-    reference are left out by the inner join."""
+    state table are left out by the inner join."""
     counts = state_counts(cleaned_responses(spark, data_dir, ("state_code",)))
     ref = F.broadcast(states(spark, data_dir).select("state_code", "state_name", "region"))
     return counts.join(ref, "state_code").select(
@@ -88,7 +88,7 @@ def prevalence_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_bmi_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean _BMI5 per observed state code, codes missing from the reference
+    """Mean _BMI5 per observed state code, codes missing from the state table
     included."""
     cleaned = cleaned_responses(spark, data_dir, ("state_code",))
     return cleaned.groupBy("state_code").agg(F.count(F.lit(1)).alias("n"), F.avg("_BMI5").alias("avg_bmi"))
@@ -112,7 +112,7 @@ def distinct_respondents_approx(spark: SparkSession, data_dir: str, rsd: float =
 def prevalence_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diabetes prevalence per region over cleaned respondents, one row per
     respondent: plain, and weighted by final_weight over rows with a weight.
-    States are summed first and only the per-state rows meet the reference."""
+    States are summed first and only the per-state rows meet the state table."""
     cleaned = cleaned_responses(spark, data_dir, ("resp_id", "state_code", "final_weight")).dropDuplicates(["resp_id"])
     w = F.col("final_weight").cast(WEIGHT_SUM_TYPE)
     per_state = cleaned.groupBy("state_code").agg(

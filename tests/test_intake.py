@@ -56,6 +56,7 @@ ROW = ",".join(["3", "2500"] + ["1"] * 23)
 
 
 def test_odd_lines(spark):
+    # Made-up extracts for the test, with a blank line, a truncated line and a quoted note.
     shuffled = list(reversed(SURVEY_COLUMNS)) + ["NOTE", ""]
     reversed_row = ",".join(["1.0"] * 23 + ["2500.0", "3.0"]) + ',"a, ""quoted"" note é",'
     files, lines = bucket_of(spark, {

@@ -57,6 +57,7 @@ def test_upsert_replaces_and_inserts(spark, scratch):
     assert sorted(tuple(r) for r in read_current(spark, root).collect()) == [(1, "a"), (2, "B"), (3, "c")]
 
 
+# Respondents and changes below are made up for the test.
 T0 = dt.datetime(2024, 1, 1)
 
 
