@@ -59,10 +59,12 @@ def validation_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learning rows per label, their share, and the synthetic rows each label needs to match the largest."""
     return feat.class_balance(learning_rows(spark, data_dir))
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, sample standard deviation, minimum and maximum of each of the 24 features."""
     return feat.feature_statistics(learning_rows(spark, data_dir))
 
 
