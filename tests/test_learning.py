@@ -137,3 +137,19 @@ def test_exact_neighbours_when_a_third_of_points_are_copies(spark):
     want = _brute(pts, 5)
     assert set(by) == set(want)
     assert all([(j, d) for _, j, d in sorted(lst)] == want[i] for i, lst in by.items())
+
+
+def test_adam_network_learns_a_separable_rule(spark):
+    from surveyspark.learning import adam_mlp
+
+    # Made-up rows for the test: the label is 1 when the first two features sum above zero.
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(2000, 4))
+    rows = [(i, [float(v) for v in x[i]], float(x[i, 0] + x[i, 1] > 0)) for i in range(len(x))]
+    df = spark.createDataFrame(rows, "resp_id BIGINT, features ARRAY<DOUBLE>, label DOUBLE").repartition(4)
+    model = adam_mlp.train(spark, df, (16, 8), epochs=8, batch_size=32, learning_rate=0.01, seed=1, validation=df)
+    hist = model.history
+    assert len(hist) == 8 and hist[-1]["loss"] < hist[0]["loss"]
+    assert hist[-1]["val_accuracy"] > 0.9
+    again = adam_mlp.train(spark, df, (16, 8), epochs=8, batch_size=32, learning_rate=0.01, seed=1)
+    assert all(np.allclose(a, b) for a, b in zip(model.weights, again.weights))
