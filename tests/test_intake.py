@@ -139,3 +139,24 @@ def test_real_files_read_like_the_tables(spark, sf0001, scratch):
     want = ex.read_extracts(files, lines).collect()
     assert as_bag(got) == as_bag(want)
     assert [r.path for r in list_objects(spark, root, "*.csv").where(F.col("path").endswith(".CSV")).collect()] == []
+
+
+def test_line_numbers_survive_file_splits(spark, scratch):
+    from surveyspark.sources.files import read_lines
+
+    root = f"{scratch}/split"
+    os.makedirs(f"{root}/landing", exist_ok=True)
+    # Made-up text for the test, long enough to be cut into many splits.
+    texts = {f"landing/f{i}.csv": [f"{i},{n}," + "x" * (n % 37) for n in range(1, 400)] for i in range(3)}
+    for path, ls in texts.items():
+        with open(f"{root}/{path}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(ls) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        got = {(r.file_path, r.line_no): r.line for r in read_lines(spark, root, list(texts)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    want = {(p, n + 1): line for p, ls in texts.items() for n, line in enumerate(ls)}
+    assert got == want
