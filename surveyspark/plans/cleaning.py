@@ -141,3 +141,16 @@ def load_accounting_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_file.join(distinct, "source_file").select(
         "source_file", "n_rows", "n_respondents", "n_complete", "n_clean", "n_late"
     )
+
+
+def late_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file and calendar month of landing: rows landed, and rows
+    landed more than 365 days after the file's first row."""
+    df = responses(spark, data_dir)
+    firsts = df.groupBy("source_file").agg(F.min("loaded_ts").alias("__first"))
+    late = F.col("loaded_ts") > F.col("__first") + F.expr("INTERVAL 365 DAYS")
+    month = F.date_trunc("month", F.col("loaded_ts")).cast("timestamp_ntz")
+    out = df.join(firsts, "source_file").groupBy("source_file", month.alias("landing_month")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late")
+    )
+    return out.orderBy("source_file", "landing_month")

@@ -264,3 +264,12 @@ reasons AS (
 )
 SELECT resp_id, reason, bad_value FROM reasons WHERE reason IS NOT NULL
 """
+
+LATE_LANDING_REPORT_SQL = """
+WITH firsts AS (SELECT source_file, min(loaded_ts) AS first_ts FROM responses GROUP BY source_file)
+SELECT r.source_file, date_trunc('month', r.loaded_ts)::TIMESTAMP AS landing_month, count(*)::BIGINT AS n_rows,
+  count_if(r.loaded_ts > f.first_ts + INTERVAL 365 DAY)::BIGINT AS n_late
+FROM responses r JOIN firsts f USING (source_file)
+GROUP BY r.source_file, date_trunc('month', r.loaded_ts)
+ORDER BY 1, 2
+"""

@@ -336,3 +336,18 @@ REPORTS_SPARK_SQL = {
 def report_via_sql(spark: SparkSession, stored: DataFrame, name: str) -> DataFrame:
     """One of the six reports, run as Spark SQL over a view of ``stored``."""
     return query_view(spark, stored, REPORT_VIEW, REPORTS_SPARK_SQL[name])
+
+
+def respondent_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored run and yes/no risk flag: rows with the flag 0 or 1 and the
+    share with 1, to spot extracts whose coding changed between runs.
+    One unpivot and a partial aggregate; rows with other codes or NULL are
+    left out for that flag."""
+    df = stored_docs(spark, data_dir).select("run_id", *RISK_FACTOR_COLUMNS)
+    long = df.unpivot(["run_id"], list(RISK_FACTOR_COLUMNS), "factor", "value").where(F.col("value").isin(0, 1))
+    out = long.groupBy("run_id", "factor").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("value") == 1).alias("n_yes")
+    )
+    return order_by_keys(
+        out.select("run_id", "factor", "n", percent(F.col("n_yes"), F.col("n")).alias("pct_yes")), ["run_id", "factor"]
+    )

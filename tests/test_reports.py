@@ -75,6 +75,7 @@ def test_report_tables_are_replaced(spark, sf0001, scratch):
      reports_sql.GENERAL_HEALTH_SHARE_BY_SEX_TOTALS_SQL),
     ("risk_factor_prevalence", reports.risk_factor_prevalence, reports_sql.RISK_FACTOR_PREVALENCE_SQL),
     ("store_run_summary", reports.store_run_summary, reports_sql.STORE_RUN_SUMMARY_SQL),
+    ("respondent_drift_by_run", reports.respondent_drift_by_run, reports_sql.RESPONDENT_DRIFT_BY_RUN_SQL),
     ("prevalence_by_state", population.prevalence_by_state, reports_sql.PREVALENCE_BY_STATE_SQL),
     ("top_states_by_prevalence", population.top_states_by_prevalence, reports_sql.TOP_STATES_BY_PREVALENCE_SQL),
     ("weighted_prevalence_by_state", population.weighted_prevalence_by_state,
