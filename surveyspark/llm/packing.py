@@ -21,49 +21,70 @@ KNOWN_WORDS = 1_000_000
 _PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
+# Characters that byte-level vocabularies write for bytes without a printable one.
+_BYTE_NAMES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+_SIGNS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
 class WordTokenizer:
-    """Ids of a tokenizer file whose pre-tokenizer drops white space.
+    """Ids of a tokenizer file that lower-cases, drops white space and reads runs of
+    letters by themselves (byte-level BPE).
 
-    Such a tokenizer reads each word by itself, so a word is encoded once and
-    then looked up.  Texts that may hold a special token go through whole.
-    Ids come as little-endian unsigned 32-bit numbers.
+    A word is encoded once and then looked up.  Plain words go straight to the
+    model, others and texts that may hold a special token through the whole
+    tokenizer.  Ids come as little-endian unsigned 32-bit numbers.
     """
 
-    BREAK = "<|endoftext|>"
-
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_file(path)
-        self.break_id = self.tokenizer.token_to_id(self.BREAK)
+        self.model = self.tokenizer.model
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[bytes, bytes] = {b"": b""}
+        self.parts: dict[bytes, bytes] = {b"": b""}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    def _letters(self, word: bytes) -> bytes | None:
+        """Ids of a word of Latin letters; None if it has anything else."""
+        text = word.decode()
+        if not text.isalpha() or (len(text) != len(word) and (max(text) > "\u024f" or "\u0130" in text)):
+            return None
+        raw = text.lower().encode().decode("latin-1").translate(_BYTE_NAMES)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(raw)])
 
     def _learn(self, words: set[bytes]) -> None:
-        """Encode new words in one go, with a special token between them."""
-        closed = {w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
-        bare = sorted(({w[:-1] for w in closed} | {b".", b","} | (words - closed)) - self.known.keys())
-        for at in range(0, len(bare), 2000):
-            some = bare[at : at + 2000]
-            ids = self._ids(self.BREAK.join(f" {w.decode()} " for w in some))
-            ends = np.append(np.flatnonzero(ids == self.break_id), len(ids))
-            for word, start, end in zip(some, np.append(0, ends[:-1] + 1), ends, strict=True):
-                self.known[word] = ids[start:end].tobytes()
-        for word in closed:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+        parts = self.parts
+        for word in words:
+            stem = word.rstrip(_SIGNS)
+            found = parts.get(stem)
+            if found is None:
+                found = self._letters(stem)
+                if found is None:  # its end may belong to the signs behind it
+                    self.known[word] = self._whole(word.decode())
+                    continue
+                parts[stem] = found
+            if len(stem) < len(word):
+                signs = word[len(stem) :]
+                if signs not in parts:
+                    parts[signs] = self._whole(signs.decode())
+                found += parts[signs]
+            self.known[word] = found
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.known) > KNOWN_WORDS:
-            self.known = {b"": b""}
+            self.forget()
         # A-Z are lower-cased by the tokenizer too; here it makes words meet sooner
         split = [None if "<|" in t else t.encode().lower().replace(b"\n", b" ").split(b" ") for t in texts]
         self._learn({w for words in split if words for w in words} - self.known.keys())
         known = self.known
         for text, words in zip(texts, split, strict=True):
-            yield self._ids(text).tobytes() if words is None else b"".join([known[w] for w in words])
+            yield self._whole(text) if words is None else b"".join([known[w] for w in words])
 
 
 # The worker's tokenizers by path; known words outlive a task.
