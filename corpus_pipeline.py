@@ -27,9 +27,9 @@ def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that ten documents or more share, and documents left without text."""
+    """Drop lines that ten documents or more share; documents stay, even if emptied."""
     cleaned = drop_repeated_lines(docs).select(*docs.columns)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).where(F.trim("text") != "")
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

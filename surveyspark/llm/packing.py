@@ -44,7 +44,7 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, bytes] = {b"": b""}
+        self.known = _Known(self)
         self.parts: dict[bytes, bytes] = {b"": b""}
 
     def _whole(self, text: str) -> bytes:
@@ -58,33 +58,42 @@ class WordTokenizer:
         raw = text.lower().encode().decode("latin-1").translate(_BYTE_NAMES)
         return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(raw)])
 
-    def _learn(self, words: set[bytes]) -> None:
-        parts = self.parts
-        for word in words:
-            stem = word.rstrip(_SIGNS)
-            found = parts.get(stem)
-            if found is None:
-                found = self._letters(stem)
-                if found is None:  # its end may belong to the signs behind it
-                    self.known[word] = self._whole(word.decode())
-                    continue
-                parts[stem] = found
-            if len(stem) < len(word):
-                signs = word[len(stem) :]
-                if signs not in parts:
-                    parts[signs] = self._whole(signs.decode())
-                found += parts[signs]
-            self.known[word] = found
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def word(self, word: bytes) -> bytes:
+        """Ids of one word, from those of its letters and of the signs behind them."""
+        stem = word.rstrip(_SIGNS)
+        found = self.parts.get(stem)
+        if found is None:
+            found = self._letters(stem)
+            if found is None:  # its end may belong to the signs behind it
+                return self._whole(word.decode())
+            self.parts[stem] = found
+        if len(stem) == len(word):
+            return found
+        signs = word[len(stem) :]
+        if signs not in self.parts:
+            self.parts[signs] = self._whole(signs.decode())
+        return found + self.parts[signs]
+
+    def encode(self, text: str) -> bytes:
         if len(self.known) > KNOWN_WORDS:
             self.forget()
+        if "<|" in text:
+            return self._whole(text)
         # A-Z are lower-cased by the tokenizer too; here it makes words meet sooner
-        split = [None if "<|" in t else t.encode().lower().replace(b"\n", b" ").split(b" ") for t in texts]
-        self._learn({w for words in split if words for w in words} - self.known.keys())
-        known = self.known
-        for text, words in zip(texts, split, strict=True):
-            yield self._whole(text) if words is None else b"".join([known[w] for w in words])
+        words = text.encode().lower().replace(b"\n", b" ").split(b" ")
+        return b"".join(map(self.known.__getitem__, words))
+
+
+class _Known(dict):
+    """Words with their ids; a new word is encoded when it is first asked for."""
+
+    def __init__(self, tokenizer: WordTokenizer):
+        super().__init__({b"": b""})
+        self.tokenizer = tokenizer
+
+    def __missing__(self, word: bytes) -> bytes:
+        found = self[word] = self.tokenizer.word(word)
+        return found
 
 
 # The worker's tokenizers by path; known words outlive a task.
@@ -154,8 +163,8 @@ def _packer(tokenizer_path: str, end_id: int, length: int):
                 some = batch.slice(at, 256)
                 base = sum(map(len, docs))
                 docs.append(some.column("doc"))
-                for row, ids in enumerate(tokenizer.encode([x or "" for x in some.column("text").to_pylist()])):
-                    ids += end
+                for row, text in enumerate(some.column("text").to_pylist()):
+                    ids = tokenizer.encode(text or "") + end
                     rows += [(base + row, s // 4, ids[s : s + 4 * length], len(ids) // 4) for s in range(0, len(ids), 4 * length)]
                     held += len(ids) // 4
                 if held >= GROUP_TOKENS:

@@ -1,0 +1,18 @@
+"""Small tables for the corpus operators; all texts are made up for the tests."""
+
+from __future__ import annotations
+
+import pytest
+
+
+@pytest.fixture()
+def documents(spark):
+    """Build a documents table from (doc_id, text) rows, with columns whose names
+    the operators use themselves."""
+
+    def build(rows):
+        return spark.createDataFrame(
+            [(i, t, "en", "src", None, "x", 1) for i, t in rows],
+            "doc_id long, text string, lang string, source string, n_chars long, line string, n_lines int")
+
+    return build
