@@ -18,6 +18,19 @@ from surveyspark.llm.vectors import linked_vectors
 from surveyspark.sources.tables import read_table
 
 
+@pytest.fixture()
+def documents(spark):
+    """Build a documents table from (doc_id, text) rows made up for the tests, with
+    columns whose names the operators use themselves."""
+
+    def build(rows):
+        return spark.createDataFrame(
+            [(i, t, "en", "src", None, "x", 1) for i, t in rows],
+            "doc_id long, text string, lang string, source string, n_chars long, line string, n_lines int")
+
+    return build
+
+
 @pytest.fixture()
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

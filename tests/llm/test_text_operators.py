@@ -13,6 +13,19 @@ from surveyspark.llm.near_duplicates import near_duplicate_groups
 from surveyspark.llm.suffixes import drop_repeated_passages
 
 
+@pytest.fixture()
+def documents(spark):
+    """Build a documents table from (doc_id, text) rows made up for the tests, with
+    columns whose names the operators use themselves."""
+
+    def build(rows):
+        return spark.createDataFrame(
+            [(i, t, "en", "src", None, "x", 1) for i, t in rows],
+            "doc_id long, text string, lang string, source string, n_chars long, line string, n_lines int")
+
+    return build
+
+
 def invented_texts(seed: int, count: int) -> list[tuple[int | None, str | None]]:
     """Texts of made-up words with copies, edited copies and odd values."""
     rng = random.Random(seed)
