@@ -11,4 +11,5 @@ from pyspark.sql import functions as F
 
 
 def percent(part: Column, whole: Column) -> Column:
-    return part.cast("double") / whole.cast("double") * F.lit(100.0)
+    """``part`` as a percentage of ``whole``; NULL when ``whole`` is 0."""
+    return F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0)

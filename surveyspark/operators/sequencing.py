@@ -22,45 +22,14 @@ from pyspark.sql import functions as F
 from surveyspark.sources.workspace import shared_root
 
 
-# Keys with at most this many rows are numbered by a plain window; above it
-# the rows of a key are spread over several tasks.
-WINDOW_KEY_ROWS = 1_000_000
-
-
 def sequence_within_key(
     spark: SparkSession,
     df: DataFrame,
     key: str,
     order: Sequence[Column | str],
     lead_cols: Sequence[str] = (),
-    max_key_rows: int = WINDOW_KEY_ROWS,
-) -> DataFrame:
-    """See the module docstring.  One count per key (a partial aggregate)
-    decides the method: when no key exceeds ``max_key_rows`` a window per
-    key is cheaper and just as safe; otherwise the range-sorted sequence."""
-    largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0] or 0
-    if largest <= max_key_rows:
-        return _windowed(df, key, order, lead_cols)
-    return _range_sequenced(spark, df, key, order, lead_cols)
-
-
-def _windowed(df: DataFrame, key: str, order: Sequence[Column | str], lead_cols: Sequence[str]) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.select(
-        "*",
-        F.row_number().over(w).cast("int").alias("seq"),
-        *[F.lead(c).over(w).alias(f"next_{c}") for c in lead_cols],
-        F.lead(F.lit(1)).over(w).isNull().alias("is_last"),
-    )
-
-
-def _range_sequenced(
-    spark: SparkSession,
-    df: DataFrame,
-    key: str,
-    order: Sequence[Column | str],
-    lead_cols: Sequence[str],
 ) -> DataFrame:
+    """See the module docstring."""
     shared_root(spark)
     cols = df.columns
     sorted_rows = (

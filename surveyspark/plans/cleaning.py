@@ -117,23 +117,30 @@ def code_frequency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _with_late_rows(landed: DataFrame) -> DataFrame:
+    """Add ``late``: the rows of a (file, landing time) that came more than a
+    year after the file's first."""
+    firsts = landed.groupBy("source_file").agg(F.min("loaded_ts").alias("first"))
+    late = F.coalesce(F.col("loaded_ts") > F.col("first") + F.expr("INTERVAL 365 DAYS"), F.lit(False))
+    return landed.join(firsts, "source_file").withColumn("late", F.when(late, F.col("rows")).otherwise(0))
+
+
 def load_accounting_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file: rows, distinct respondents, complete rows, rows the
     codebook keeps and rows landed more than a year after the file's first.
 
-    The first landing time per file is a small aggregate joined back to the
-    rows (Spark broadcasts it when small), so a file holding most rows does
-    not funnel into one window task.
+    Rows are counted per file and landing time first, so only counts are
+    joined to the file's first landing time, and a file holding most rows
+    collapses before any shuffle.
     """
     df = responses(spark, data_dir)
-    firsts = df.groupBy("source_file").agg(F.min("loaded_ts").alias("__first"))
-    joined = df.join(firsts, "source_file")
-    late = F.col("loaded_ts") > F.col("__first") + F.expr("INTERVAL 365 DAYS")
-    per_file = joined.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(complete_condition(SURVEY_COLUMNS)).alias("n_complete"),
-        F.count_if(keep_condition(SURVEY_CODEBOOK)).alias("n_clean"),
-        F.count_if(late).alias("n_late"),
+    landed = df.groupBy("source_file", "loaded_ts").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(complete_condition(SURVEY_COLUMNS)).alias("complete"),
+        F.count_if(keep_condition(SURVEY_CODEBOOK)).alias("clean"),
+    )
+    per_file = _with_late_rows(landed).groupBy("source_file").agg(
+        F.sum("rows").alias("n_rows"), F.sum("complete").alias("n_complete"), F.sum("clean").alias("n_clean"), F.sum("late").alias("n_late")
     )
     distinct = df.select("source_file", "resp_id").distinct().groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_respondents")
@@ -146,11 +153,9 @@ def load_accounting_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file and calendar month of landing: rows landed, and rows
     landed more than 365 days after the file's first row."""
-    df = responses(spark, data_dir)
-    firsts = df.groupBy("source_file").agg(F.min("loaded_ts").alias("__first"))
-    late = F.col("loaded_ts") > F.col("__first") + F.expr("INTERVAL 365 DAYS")
+    landed = responses(spark, data_dir).groupBy("source_file", "loaded_ts").agg(F.count(F.lit(1)).alias("rows"))
     month = F.date_trunc("month", F.col("loaded_ts")).cast("timestamp_ntz")
-    out = df.join(firsts, "source_file").groupBy("source_file", month.alias("landing_month")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late")
+    out = _with_late_rows(landed).groupBy("source_file", month.alias("landing_month")).agg(
+        F.sum("rows").alias("n_rows"), F.sum("late").alias("n_late")
     )
     return out.orderBy("source_file", "landing_month")

@@ -16,7 +16,10 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a fresh local one only when unset."""
+    """The session's checkpoint folder.
+
+    Where none is set, a local session gets a fresh one; a cluster is refused,
+    since each machine would see only its own files."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
@@ -24,6 +27,8 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="surveyspark-")
         spark.conf.set("spark.checkpoint.dir", root)
         try:

@@ -160,3 +160,18 @@ def test_line_numbers_survive_file_splits(spark, scratch):
         spark.conf.unset("spark.sql.files.openCostInBytes")
     want = {(p, n + 1): line for p, ls in texts.items() for n, line in enumerate(ls)}
     assert got == want
+
+
+def test_quoted_header_names(spark):
+    # A made-up extract whose first header name holds a comma and quotes.
+    header = '"NOTE, ""free"" text",' + ",".join(SURVEY_COLUMNS) + ","
+    files, lines = bucket_of(spark, {"landing/a.csv": [header, '"a, b",' + ",".join(str(i) for i in range(25)) + ","]})
+    row = ex.read_extracts(files, lines).first()
+    assert [row[c] for c in SURVEY_COLUMNS] == [float(i) for i in range(25)]
+
+
+def test_extract_without_lines_is_named(spark):
+    good = [",".join(SURVEY_COLUMNS), ",".join(["1"] * 25)]
+    files, lines = bucket_of(spark, {"landing/a.csv": good, "landing/empty.csv": []})
+    with pytest.raises(ex.ExtractLayoutError, match="landing/empty.csv lacks DIABETE3"):
+        ex.read_extracts(files, lines)

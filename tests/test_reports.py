@@ -126,10 +126,14 @@ def test_odds_ratio_of_a_known_table(spark, scratch):
     assert math.isclose(r.ci_high, math.exp(ln_or + 1.959963984540054 * se))
 
 
-@pytest.mark.parametrize("name", sorted(reports.REPORTS))
-def test_sql_form_equals_dataframe_form(spark, sf001, name):
-    stored = reports.stored_docs(spark, sf001)
-    via_sql = reports.report_via_sql(spark, stored, name)
-    direct = reports.REPORTS[name][0](stored)
-    assert via_sql.columns == direct.columns
-    assert as_bag(via_sql.collect()) == as_bag(direct.collect())
+def test_report_kept_as_sql(spark, sf001):
+    got = reports.prevalence_by_income_and_coverage(spark, sf001)
+    assert_matches_sql(got, sf001, reports.PREVALENCE_BY_INCOME_AND_COVERAGE_SQL)
+    assert got.count() > 0
+
+
+def test_factor_value_that_never_occurs_has_no_row(spark, scratch, sf001):
+    stored = reports.stored_docs(spark, sf001).withColumn("SMOKE100", F.lit(1).cast("bigint"))
+    stored.write.parquet(f"{scratch}/stored_docs.parquet")
+    got = {(r.factor, r.value) for r in reports.risk_factor_prevalence(spark, scratch).collect()}
+    assert ("SMOKE100", 1) in got and ("SMOKE100", 0) not in got

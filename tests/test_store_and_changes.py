@@ -107,7 +107,7 @@ def test_sequence_splits_a_hot_key_and_matches_a_window(spark):
     df = spark.createDataFrame(rows, "k BIGINT, t BIGINT, v DOUBLE").repartition(5)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        got = sequence_within_key(spark, df, "k", [F.col("t")], lead_cols=["v"], max_key_rows=100)
+        got = sequence_within_key(spark, df, "k", [F.col("t")], lead_cols=["v"])
         a = sorted(tuple(r) for r in got.select("k", "t", "seq", "next_v", "is_last").collect())
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -118,7 +118,7 @@ def test_sequence_splits_a_hot_key_and_matches_a_window(spark):
     assert a == b
 
 
-def test_sequence_small_keys_use_a_window(spark):
+def test_sequence_of_small_keys(spark):
     from surveyspark.operators.sequencing import sequence_within_key
 
     df = spark.createDataFrame([(k, i, float(i)) for k in range(5) for i in range(4)], "k BIGINT, t BIGINT, v DOUBLE")
