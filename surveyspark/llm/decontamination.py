@@ -33,10 +33,15 @@ def template_words(words: Column) -> Column:
     return F.split(F.regexp_replace(words, f"([{NUMBER}-{UNIT}])[^ ]+", "$1"), " ")
 
 
-def _windows(words: Column) -> Column:
-    """A hash of each run of ``WORDS`` words; null for a shorter text."""
-    last = F.size(words) - WORDS
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(F.slice(words, at + 1, WORDS))))
+def _window(words: Column, at: Column) -> Column:
+    return F.slice(words, at + 1, WORDS)
+
+
+def _windows(template: Column, words: Column) -> Column:
+    """Each run of ``WORDS`` words: the hash of its template, and the words with
+    what fills their slots; null for a shorter text."""
+    last = F.size(template) - WORDS
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda at: F.struct(F.xxhash64(_window(template, at)).alias("window"), _window(words, at).alias("words"))))
 
 
 def _covered(places: Column) -> Column:
@@ -62,42 +67,33 @@ def benchmark_matches(
     found.  Null and empty texts match nothing; repeated rows of either table
     match once each id and text.  An empty table gives no rows.
     """
-    items = benchmark.select(F.col(item_col).alias("item_id"), slot_words(F.col(item_text_col)).alias("item_words")).distinct()
-    # words get a column of their own, or Spark would work them out for each window
-    plain = F.size(F.filter(F.slice("words", F.col("at") + 1, WORDS), lambda w: ~w.rlike(f"^[{NUMBER}-{UNIT}]")))
-    asked = saved(
-        items.withColumn("words", template_words(F.col("item_words")))
-        .select("item_id", "words", F.posexplode(_windows(F.col("words"))).alias("at", "window"))
-        .where(plain >= LITERAL_WORDS).select("item_id", "window", "at", F.size("words").alias("length")), "benchmark-windows")
+    slot = f"^[{NUMBER}-{UNIT}]"
+
+    def windows(texts: DataFrame, *kept: str) -> DataFrame:
+        # words get columns of their own, or Spark would work them out for each window
+        worded = texts.select(*kept, F.split("words", " ").alias("words"), template_words(F.col("words")).alias("template"))
+        found = worded.select(*kept, F.size("template").alias("length"), F.posexplode(_windows(F.col("template"), F.col("words"))).alias("place", "found"))
+        return found.select(*kept, "length", "place", "found.*")
+
+    items = benchmark.select(F.col(item_col).alias("item_id"), slot_words(F.col(item_text_col)).alias("words")).distinct()
+    asked = windows(items, "item_id").where(F.size(F.filter("words", lambda w: ~w.rlike(slot))) >= LITERAL_WORDS)
+    asked = saved(asked.select("item_id", "window", F.col("place").alias("at"), "length", F.col("words").alias("asked")), "benchmark-windows")
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
 
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("row"))
-    worded = texts.select("row", "doc_id", template_words(slot_words(F.col("text"))).alias("words"))
-    windows = worded.select("row", "doc_id", F.posexplode(_windows(F.col("words"))).alias("place", "window"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row"), slot_words(F.col(text_col)).alias("words"))
+    given = windows(texts, "row", "doc_id").select("row", "doc_id", "window", "place", F.col("words").alias("given"))
+    # a common window brings its slots along, so no text is read or moved again
+    slots = F.filter(F.arrays_zip("asked", "given"), lambda w: w["asked"].rlike(slot))
     pairs = (
-        windows.join(asked, "window").groupBy("row", "doc_id", "item_id", "length", "at").agg(F.min("place").alias("place"))
-        .groupBy("row", "doc_id", "item_id", "length").agg(F.collect_list(F.struct("at", "place")).alias("common"))
+        given.join(asked, "window").select("row", "doc_id", "item_id", "length", "at", F.struct("place", slots.alias("slots")).alias("first"))
+        .groupBy("row", "doc_id", "item_id", "length", "at").agg(F.min("first").alias("first"))
+        .groupBy("row", "doc_id", "item_id", "length").agg(F.collect_list(F.struct("at", "first.slots")).alias("common"))
         .withColumn("coverage", _covered(F.col("common.at")) / F.col("length")).where(F.col("coverage") >= min_share)
+        .withColumn("slots", F.array_distinct(F.flatten("common.slots")))
     )
-    pairs = saved(pairs.drop("length"), "benchmark-pairs")
-
-    # what stands in the slots is looked up for the few matching documents only
-    matched = texts.select("row", "text").join(pairs.select("row").distinct(), "row").dropDuplicates(["row"])
-    filled = (
-        pairs.join(items, "item_id").join(matched, "row")
-        .withColumn("theirs", F.split("item_words", " ")).withColumn("ours", F.split(slot_words(F.col("text")), " "))
-        .select("row", "doc_id", "item_id", "coverage", "theirs", "ours", F.explode("common").alias("window"))
-        .select("row", "doc_id", "item_id", "coverage", F.explode(F.arrays_zip(
-            F.slice("theirs", F.col("window.at") + 1, WORDS).alias("asked"), F.slice("ours", F.col("window.place") + 1, WORDS).alias("given"))).alias("word"))
-    )
-    slot = F.when(F.col("word.asked").rlike(f"^[{NUMBER}-{UNIT}]"), F.col("word"))
-    return (
-        filled.groupBy("row", "doc_id", "item_id", "coverage").agg(F.collect_set(slot).alias("slots"))
-        .withColumn("consistency", F.when(F.size("slots") == 0, 1.0).otherwise(F.size(F.array_distinct("slots.asked")) / F.size("slots")))
-        .where(F.col("consistency") >= min_share)
-        .select(F.col("doc_id").alias(id_col), "item_id", "coverage", "consistency", "row")
-    )
+    consistency = F.when(F.size("slots") == 0, 1.0).otherwise(F.size(F.array_distinct("slots.asked")) / F.size("slots"))
+    return pairs.withColumn("consistency", consistency).where(F.col("consistency") >= min_share).select(F.col("doc_id").alias(id_col), "item_id", "coverage", "consistency", "row")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
