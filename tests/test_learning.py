@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveyspark.learning import features as feat
-from surveyspark.learning.models import LOGISTIC, metrics
+from surveyspark.learning.models import LOGISTIC, MLP_WIDE, metrics, probability_of_positive
 from surveyspark.operators.neighbours import approx_neighbours, exact_neighbours
 from surveyspark.operators.smote import TooFewMinorityRows, smote
 from surveyspark.plans import learning, learning_sql
@@ -153,3 +153,41 @@ def test_adam_network_learns_a_separable_rule(spark):
     assert hist[-1]["val_accuracy"] > 0.9
     again = adam_mlp.train(spark, df, (16, 8), epochs=8, batch_size=32, learning_rate=0.01, seed=1)
     assert all(np.allclose(a, b) for a, b in zip(model.weights, again.weights))
+
+
+def test_network_does_not_depend_on_partitions(spark):
+    from surveyspark.learning import adam_mlp
+
+    # Made-up rows for the test, a fifth of them copies of one row.
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(2000, 4))
+    x[:400] = x[0]
+    rows = [([float(v) for v in r], float(r[0] + r[1] > 0)) for r in x]
+    df = spark.createDataFrame(rows, "features ARRAY<DOUBLE>, label DOUBLE")
+    few, many = (adam_mlp.train(spark, df.repartition(n), (16, 8), epochs=4, batch_size=32, seed=1, shard_rows=100) for n in (2, 15))
+    assert all(np.allclose(a, b) for a, b in zip(few.weights, many.weights))
+    assert few.history[-1]["loss"] == pytest.approx(adam_mlp.evaluate(few, df)["loss"])
+
+
+@pytest.fixture(scope="module")
+def wide_network(spark, sf001):
+    """The wide network and its metrics on test rows, trained once for the tests below."""
+    model, result = learning.fit_and_test(spark, sf001, MLP_WIDE)
+    return model, result.first()
+
+
+def test_wide_network_beats_chance_on_held_out_rows(wide_network):
+    _, result = wide_network
+    assert result.balanced_accuracy >= 0.6 and result.test_log_loss < math.log(2)
+
+
+def test_wide_network_history_measures_each_epoch(wide_network):
+    history = wide_network[0].history
+    assert [h["iteration"] for h in history] == list(range(1, 51))
+    assert history[-1]["loss"] < history[0]["loss"] and all(0 <= h["accuracy"] <= 1 for h in history)
+
+
+def test_wide_network_gives_higher_risk_to_diabetics(spark, sf001, wide_network):
+    scored = probability_of_positive(wide_network[0], learning.learning_rows(spark, sf001))
+    mean = {r.label: r.p for r in scored.groupBy("label").agg(F.avg("p").alias("p")).collect()}
+    assert mean[1.0] > mean[0.0]
