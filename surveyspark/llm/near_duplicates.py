@@ -135,9 +135,11 @@ def _linker(width: int, percent: int):
         others the likeliest come first, and each is decided on the full sets,
         unless earlier links already connect it.
         """
-        ids = group.column("doc_id").to_pylist()
         sets = shingle_sets(pa.concat_arrays(group.column("text").chunks), width)
-        side = np.array(group.column("side").to_pylist())
+        full = [i for i, s in enumerate(sets) if len(s)]  # a repeated id may bring an empty text along
+        sets = [sets[i] for i in full]
+        ids = group.column("doc_id").take(full).to_pylist()
+        side = np.array(group.column("side").take(full).to_pylist())
         across = len(set(side.tolist())) > 1
         pairs = []
         if len(ids) > 2:

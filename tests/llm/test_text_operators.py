@@ -96,6 +96,13 @@ def test_near_duplicates_without_an_id_stay_alone(documents):
     assert [r.kept for r in got] == [True] * 3
 
 
+def test_a_repeated_id_may_hold_an_empty_text(documents):
+    same = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [(1, same), (2, same + " more"), (2, None), (2, ""), (1, " ")]
+    got = near_duplicate_groups(documents(rows), width=3, percent=85).where("n_shingles > 0").collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in got) == [(1, 1, True), (2, 1, False)]
+
+
 def test_passages_match_brute_force(documents):
     rows = invented_texts(3, 80)
     first: dict[bytes, int] = {}
