@@ -23,7 +23,7 @@ from surveyspark.sources.tables import read_table
 def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null, empty or without a letter."""
     guess = learn_profiles(docs).guess(F.col("text"))
-    return docs.select("*", guess.alias("_guess")).where(F.col("_guess.lang_pred") != UNKNOWN).drop("_guess")
+    return docs.select(F.struct("*").alias("doc"), guess.alias("guess")).where(F.col("guess.lang_pred") != UNKNOWN).select("doc.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,15 +33,22 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
-    copies = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep the document with the lowest id of each group of near duplicates.
+
+    Rows get numbers of their own first, so those that repeat an id, or have none,
+    are judged each by its text."""
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")), "numbered")
+    groups = near_duplicate_groups(rows.select("number", "doc.text"), "number").select(F.col("doc_id").alias("number"), F.col("component_id").alias("group"))
+    members = saved(rows.select("number", "doc.doc_id").join(groups, "number"), "members")
+    first = members.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "number")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = members.join(first, "group").where("number != first.number").select("number")
+    return rows.join(copies, "number", "left_anti").select("doc.*")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     found = saved(benchmark_matches(docs, read_table(spark, data_dir, "benchmark")).select("row").distinct(), "contaminated")
-    return docs.withColumn("row", row_key("doc_id", "text")).join(found, "row", "left_anti").select(*docs.columns)
+    return docs.select(row_key("doc_id", "text").alias("row"), F.struct("*").alias("doc")).join(found, "row", "left_anti").select("doc.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
