@@ -107,12 +107,20 @@ def test_quarantine_law(spark, sf001):
 def test_resumable_intake_stores_each_file_once(spark, sf001, scratch):
     files, lines = intake.bucket(spark, sf001)
     store, ledger = f"{scratch}/store", f"{scratch}/ledger"
-    first = ex.discover_extracts(files).orderBy("modified_ts", "path").first().path
+    found = ex.discover_extracts(files)
+    first = files.where(F.col("path") == found.orderBy("modified_ts", "path").first().path)
     # A stop after the write but before the ledger entry: the rerun rewrites it.
-    intake.write_extract_batch(files, lines, [first], store, "run-stopped")
-    while intake.ingest_resumable(spark, files, lines, store, ledger, files_per_batch=1, max_batches=1):
-        pass
+    intake.write_extracts(first, lines, store, "run-stopped")
+    # Another extract was stored and recorded: the rerun leaves it alone.
+    last = files.where(F.col("path") == found.orderBy(F.desc("modified_ts"), F.desc("path")).first().path)
+    intake.write_extracts(last, lines, store, "run-early")
+    for _ in range(2):  # recorded once, also when it is repeated
+        intake.record_extracts(last, ledger, "run-early")
+    assert intake.ingest_resumable(spark, files, lines, store, ledger) == found.count() - 1
     assert intake.ingest_resumable(spark, files, lines, store, ledger) == 0
+    assert spark.read.parquet(ledger).count() == found.count()
+    assert spark.read.parquet(store).where("run_id = 'run-stopped'").isEmpty()
+    assert not spark.read.parquet(store).where("run_id = 'run-early'").isEmpty()
     got = spark.read.parquet(store).select(*intake.OUTPUT_KEYS, *SURVEY_COLUMNS)
     want = intake.ingest_survey_extracts(spark, sf001, f"{scratch}/once")
     assert as_bag(got.collect()) == as_bag(want.collect())
