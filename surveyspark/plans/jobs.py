@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from surveyspark.codebook import SURVEY_COLUMNS
 from surveyspark.learning.features import assemble_features
 from surveyspark.plans import reports
+from surveyspark.operators.indexing import dense_index
 from surveyspark.operators.sql import union_by_name
 from surveyspark.plans.intake import bucket, ingest_extracts
 from surveyspark.plans.learning import train_on_rows
@@ -38,12 +39,20 @@ def survey_reports_job(spark: SparkSession, data_dir: str, out_root: str | None
     return reports_summary(spark, paths)
 
 
+def with_row_keys(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Add ``row_key``, a number that no two lines share: the extract's place among
+    all, by path, and the line number.  The same extracts give the same keys."""
+    numbers = dense_index(spark, rows.select("source_path").distinct(), ["source_path"], "extract_number")
+    key = F.shiftleft(F.col("extract_number"), 32) + F.col("line_no")
+    return rows.join(numbers, "source_path").withColumn("row_key", key).drop("extract_number")
+
+
 def survey_end_to_end(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Intake, store, the six reports and classifier training in sequence.
 
     The run's extracts are cleaned and appended to this run's store; the
     reports cover the earlier stored rows plus this run's; the classifier is
-    trained on this run's cleaned rows (keyed by a hash of file and line).
+    trained on this run's cleaned rows.
     Returns one summary row.
     """
     root = out_root or job_dir(spark, "end_to_end")
@@ -54,8 +63,7 @@ def survey_end_to_end(spark: SparkSession, data_dir: str, out_root: str | None =
     earlier = conform(reports.stored_docs(spark, data_dir), STORED_DOCS_SCHEMA)
     stored = union_by_name([earlier, conform(fresh, STORED_DOCS_SCHEMA)])
     report_paths = reports.write_all_reports(spark, stored, os.path.join(root, "reports"))
-    keyed = fresh.withColumn("row_key", F.xxhash64("source_path", "line_no"))
-    rows = assemble_features(keyed.select("row_key", *SURVEY_COLUMNS), id_col="row_key").withColumnRenamed(
+    rows = assemble_features(with_row_keys(spark, fresh).select("row_key", *SURVEY_COLUMNS), id_col="row_key").withColumnRenamed(
         "row_key", "resp_id"
     )
     _, result = train_on_rows(spark, rows, os.path.join(root, "training"))

@@ -5,6 +5,7 @@ respondent."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +21,18 @@ from surveyspark.sources.workspace import job_dir
 
 
 def append_run(cleaned: DataFrame, store_path: str, run_id: str | None = None, fmt: str = "parquet",
-               options: dict[str, str] | None = None) -> str:
+               options: dict[str, str] | None = None, partition_by: Sequence[str] = ("run_id",)) -> str:
     """Append every cleaned row, repeats included, under a new run id and a
-    fresh document id per row.  A failed write raises.  Returns the run id."""
+    fresh document id per row.  A failed write raises.  Returns the run id.
+
+    Each run has its own partition, so reading one run leaves the others alone;
+    pass an empty ``partition_by`` for connectors without partitions."""
     run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
     stamped = cleaned.select(
         document_ids(run_id).alias("doc_id"), F.lit(run_id).alias("run_id"),
         F.localtimestamp().alias("stored_ts"), *[F.col(f"`{c}`") for c in cleaned.columns],
     )
-    append_table(stamped, store_path, fmt, options)
+    append_table(stamped, store_path, fmt, options, partition_by)
     return run_id
 
 

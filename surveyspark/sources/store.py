@@ -8,7 +8,7 @@ a store whose write was silently lost.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from surveyspark.codebook import SURVEY_COLUMNS
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None,
-                 partition_by: list[str] | None = None) -> None:
+                 partition_by: Sequence[str] = ()) -> None:
     """Append every row of ``df`` to the table at ``path``; no de-duplication."""
     w = df.write.format(fmt).mode("append").options(**(options or {}))
     if partition_by:

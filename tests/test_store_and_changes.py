@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from surveyspark.codebook import SURVEY_COLUMNS
 from surveyspark.operators.changes import apply_latest, clean_feed, latest_changes
 from surveyspark.plans import corrections, storage
+from surveyspark.plans.jobs import with_row_keys
 from surveyspark.sources.snapshots import merge_snapshot, read_current, upsert_by_key
 from surveyspark.sources.store import STORED_DOCS_SCHEMA, conform
 
@@ -25,6 +26,17 @@ def test_append_twice_doubles_counts(spark, sf0001, scratch):
     stored = spark.read.parquet(path)
     assert a != b and stored.count() == 2 * n
     assert stored.select("doc_id").distinct().count() == 2 * n
+    assert stored.where(F.col("run_id") == a).count() == n
+    assert "PartitionFilters: [isnotnull(run_id" in stored.where(F.col("run_id") == a)._jdf.queryExecution().toString()
+
+
+def test_row_keys_are_unique_and_stable(spark):
+    # invented extracts
+    rows = spark.range(300).select(F.concat(F.lit("landing/"), F.col("id") % 7, F.lit(".csv")).alias("source_path"), (F.col("id") / 7).cast("int").alias("line_no"))
+    keys = {(r.source_path, r.line_no): r.row_key for r in with_row_keys(spark, rows).collect()}
+    assert len(keys) == len(set(keys.values())) == 300
+    assert keys == {(r.source_path, r.line_no): r.row_key for r in with_row_keys(spark, rows.repartition(5)).collect()}
+    assert keys["landing/2.csv", 3] == (2 << 32) + 3
 
 
 def test_failed_append_raises(spark, sf0001, scratch):
