@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from surveyspark.llm.shared import row_key, saved
 from surveyspark.sources.tables import read_table
 
-WORDS = 5  # of a template window
+WORDS = 5  # of a template window, and how far a match may grow beyond it
 LITERAL_WORDS = 3  # that a window needs beside its slots
 BROADCAST_WINDOWS = 2_000_000  # about 100 MB; more are joined by a shuffle
 
@@ -28,25 +28,47 @@ def slot_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(words, rf"({NUMBER}\p{{N}}+) ({UNITS})(?= |$)", f"$1 {UNIT}$2"))
 
 
-def template_words(words: Column) -> Column:
-    """The same words as an array, with slots reduced to the mark of their kind."""
-    return F.split(F.regexp_replace(words, f"([{NUMBER}-{UNIT}])[^ ]+", "$1"), " ")
+def _is_slot(word: Column) -> Column:
+    return word.between(NUMBER, UNIT)
 
 
-def _window(words: Column, at: Column) -> Column:
-    return F.slice(words, at + 1, WORDS)
+def _worded(texts: DataFrame, *kept: str) -> DataFrame:
+    """``words`` and, with slots reduced to the mark of their kind, ``template``.
 
+    Both have ``WORDS`` empty words at each end, so that every window has
+    neighbours."""
+    edge = " " * WORDS
+    marked = F.concat(F.lit(edge), F.col("marked"), F.lit(edge))
+    return texts.select(
+        *kept, F.split(F.translate(marked, NUMBER + NAME + UNIT, ""), " ").alias("words"),
+        F.split(F.regexp_replace(marked, f"([{NUMBER}-{UNIT}])[^ ]+", "$1"), " ").alias("template"))
 
-def _windows(template: Column, words: Column) -> Column:
-    """Each run of ``WORDS`` words: the hash of its template, and the words with
-    what fills their slots; null for a shorter text."""
-    last = F.size(template) - WORDS
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda at: F.struct(F.xxhash64(_window(template, at)).alias("window"), _window(words, at).alias("words"))))
 
+def _windows(worded: DataFrame, *kept: str) -> DataFrame:
+    """Each run of ``WORDS`` words: its ``place``, the hash of its template as
+    ``window``, and how many ``plain`` words it has."""
+    # outer, or Spark would split every text once more to look for empty arrays
+    placed = worded.select("*", F.posexplode_outer("template").alias("place", "word"))
+    template = [F.get("template", F.col("place") + i) for i in range(WORDS)]
+    plain = sum(((~_is_slot(word)).cast("int") for word in template), F.lit(0))
+    return placed.where((F.col("word") != "") & (template[-1] != "")).select(*kept, "place", F.xxhash64(*template).alias("window"), plain.alias("plain"))
 
-def _covered(places: Column) -> Column:
-    """How many words the windows at these places cover together."""
-    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p, p + WORDS - 1)))))
+
+def _around(words: str, place: str) -> Column:
+    """The words of a window with ``WORDS`` neighbours on each side."""
+    return F.slice(words, F.col(place) + 1 - WORDS, 3 * WORDS)
+
+
+def _common_words(at: Column) -> Column:
+    """The words that item and document share without a gap around a common
+    window: their place in the item, and what fills them on both sides if they are slots."""
+    zipped = F.transform(F.arrays_zip("asked_template", "given_template", "asked", "given"), lambda w, i: F.struct(
+        (i - WORDS).alias("i"), ((w["asked_template"] == w["given_template"]) & (w["asked_template"] != "")).alias("same"),
+        F.when(_is_slot(w["asked_template"]), F.struct(w["asked"].alias("asked"), w["given"].alias("given"))).alias("slot")))
+    gaps = F.transform(F.filter(zipped, lambda w: ~w["same"]), lambda w: w["i"])
+    before = F.coalesce(F.array_max(F.filter(gaps, lambda i: i < 0)), F.lit(-WORDS - 1))
+    behind = F.coalesce(F.array_min(F.filter(gaps, lambda i: i >= 0)), F.lit(2 * WORDS))
+    return F.transform(F.filter(zipped, lambda w: (w["i"] > before) & (w["i"] < behind)), lambda w: F.struct((at + w["i"]).alias("at"), w["slot"].alias("slot")))
 
 
 def benchmark_matches(
@@ -55,45 +77,62 @@ def benchmark_matches(
     """Documents that hold a benchmark item, word for word or re-parameterised.
 
     Both sides become templates in which numbers, names and units are slots.
-    Windows of five template words are joined by hash.  A document matches an
-    item when the common windows cover at least ``min_share`` of the item's
-    words, and the slots are filled consistently: one value of the item always
-    stands for one value in the document, but for a share of 1 - ``min_share``.
+    Windows of five template words are joined by hash, and each match grows over
+    the equal words around it.  Every place where the item may stand is judged by
+    itself: it counts the matches that are shifted against the item like this
+    place, by half the item's length more or less at most, and of several for one
+    word the nearest.  A document matches when at one place they cover at least
+    ``min_share`` of the item's words, and the slots are filled consistently: one
+    value of the item always stands for one value in the document, but for a
+    share of 1 - ``min_share``.
 
     One row for each document and item: the id column, ``item_id``, ``coverage``,
-    ``consistency`` (1.0 without slots) and ``row``, a key of the document's id
-    and text.  Windows with fewer than three plain words prove nothing and are
-    left out, so an item of fewer than five words, or mostly of numbers, is never
-    found.  Null and empty texts match nothing; repeated rows of either table
-    match once each id and text.  An empty table gives no rows.
+    ``consistency`` (1.0 without slots), both of the best place, and ``row``, a key
+    of the document's id and text.  Windows with fewer than three plain words prove
+    nothing and are left out, so an item of fewer than five words, or mostly of
+    numbers, is never found.  Null and empty texts match nothing; repeated rows of
+    either table match once each id and text.  An empty table gives no rows.
     """
-    slot = f"^[{NUMBER}-{UNIT}]"
-
-    def windows(texts: DataFrame, *kept: str) -> DataFrame:
-        # words get columns of their own, or Spark would work them out for each window
-        worded = texts.select(*kept, F.split("words", " ").alias("words"), template_words(F.col("words")).alias("template"))
-        found = worded.select(*kept, F.size("template").alias("length"), F.posexplode(_windows(F.col("template"), F.col("words"))).alias("place", "found"))
-        return found.select(*kept, "length", "place", "found.*")
-
-    items = benchmark.select(F.col(item_col).alias("item_id"), slot_words(F.col(item_text_col)).alias("words")).distinct()
-    asked = windows(items, "item_id").where(F.size(F.filter("words", lambda w: ~w.rlike(slot))) >= LITERAL_WORDS)
-    asked = saved(asked.select("item_id", "window", F.col("place").alias("at"), "length", F.col("words").alias("asked")), "benchmark-windows")
+    questions = benchmark.select(F.col(item_col).alias("item_id"), slot_words(F.col(item_text_col)).alias("marked")).where("marked != ''").distinct()
+    items = saved(_worded(questions.select(F.monotonically_increasing_id().alias("item"), "item_id", "marked"), "item", "item_id"), "benchmark-items")
+    asked = saved(_windows(items, "item").where(F.col("plain") >= LITERAL_WORDS).select("item", "window", F.col("place").alias("at")), "benchmark-windows")
+    items = items.select("item", "item_id", (F.size("words") - 2 * WORDS).alias("length"), F.col("words").alias("item_words"), F.col("template").alias("item_template"))
     if asked.count() <= BROADCAST_WINDOWS:
-        asked = F.broadcast(asked)
-
-    texts = docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row"), slot_words(F.col(text_col)).alias("words"))
-    given = windows(texts, "row", "doc_id").select("row", "doc_id", "window", "place", F.col("words").alias("given"))
-    # a common window brings its slots along, so no text is read or moved again
-    slots = F.filter(F.arrays_zip("asked", "given"), lambda w: w["asked"].rlike(slot))
-    pairs = (
-        given.join(asked, "window").select("row", "doc_id", "item_id", "length", "at", F.struct("place", slots.alias("slots")).alias("first"))
-        .groupBy("row", "doc_id", "item_id", "length", "at").agg(F.min("first").alias("first"))
-        .groupBy("row", "doc_id", "item_id", "length").agg(F.collect_list(F.struct("at", "first.slots")).alias("common"))
-        .withColumn("coverage", _covered(F.col("common.at")) / F.col("length")).where(F.col("coverage") >= min_share)
-        .withColumn("slots", F.array_distinct(F.flatten("common.slots")))
+        asked, items = F.broadcast(asked), F.broadcast(items)
+
+    texts = docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row"), slot_words(F.col(text_col)).alias("marked"))
+    given = _windows(_worded(texts, "row", "doc_id"), "row", "doc_id", "words", "template")
+    # a common window brings its neighbours along, so no text is read or moved again
+    given = given.select("row", "doc_id", "window", "place", _around("words", "place").alias("given"), _around("template", "place").alias("given_template"))
+    matches = given.join(asked, "window").join(items, "item").select(
+        "row", "doc_id", "item_id", "item", "length", "at", (F.col("place") - F.col("at")).alias("shift"),
+        "given", "given_template", _around("item_words", "at").alias("asked"), _around("item_template", "at").alias("asked_template"),
+    ).withColumn("words", _common_words(F.col("at")))
+
+    # Cells of shifts, as wide as the item is long; a match also goes to the cell it is near to.
+    def cell(shift: Column) -> Column:
+        return F.floor(shift / F.col("length"))
+
+    shift, reach = F.col("shift"), F.floor(F.col("length") / 2)
+    place = ["row", "doc_id", "item_id", "item", "length", "cell"]
+    cells = (
+        matches.select(*place[:-1], F.explode(F.array_distinct(F.array(cell(shift - reach), cell(shift + reach)))).alias("cell"), F.struct("shift", "words").alias("match"))
+        .groupBy(*place).agg(F.collect_set("match").alias("matches"))
+        .where(F.size(F.array_distinct(F.flatten(F.transform("matches", lambda m: m["words"]["at"])))) >= min_share * F.col("length"))
+    )
+    judged = (
+        cells.select(*place, "matches", F.explode(F.array_distinct("matches.shift")).alias("start")).where(cell(F.col("start")) == F.col("cell"))
+        .select(*place, "start", F.inline("matches")).withColumn("off", F.abs(shift - F.col("start"))).where(F.col("off") <= reach)
+        .select(*place, "start", "off", "shift", F.inline("words"))
+        .groupBy(*place, "start", "at").agg(F.min(F.struct("off", "shift", "slot")).alias("nearest"))
+        .groupBy(*place, "start").agg((F.count("*") / F.col("length")).alias("coverage"), F.collect_set("nearest.slot").alias("slots"))
     )
     consistency = F.when(F.size("slots") == 0, 1.0).otherwise(F.size(F.array_distinct("slots.asked")) / F.size("slots"))
-    return pairs.withColumn("consistency", consistency).where(F.col("consistency") >= min_share).select(F.col("doc_id").alias(id_col), "item_id", "coverage", "consistency", "row")
+    return (
+        judged.withColumn("consistency", consistency).where((F.col("coverage") >= min_share) & (F.col("consistency") >= min_share))
+        .groupBy("row", "doc_id", "item_id").agg(F.max(F.struct("coverage", "consistency")).alias("best"))
+        .select(F.col("doc_id").alias(id_col), "item_id", "best.*", "row")
+    )
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

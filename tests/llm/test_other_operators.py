@@ -124,6 +124,15 @@ def test_slots_must_be_filled_alike(documents, spark):
     assert [r.doc_id for r in benchmark_matches(documents(enumerate(texts)), items).collect()] == [0]
 
 
+def test_an_item_is_found_behind_a_similar_phrase(documents, spark):
+    asked = "a farmer has 5 apples and gives 2 to his sister, how many are left?"
+    items = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    similar = "Anna has 7 apples and gives them away. "
+    texts = [similar + asked, similar + "Then they go home. " * 40 + asked, asked + " " + similar, similar * 3]
+    got = benchmark_matches(documents(enumerate(texts)), items).collect()
+    assert sorted((r.doc_id, r.coverage, r.consistency) for r in got) == [(0, 1.0, 1.0), (1, 1.0, 1.0), (2, 1.0, 1.0)]
+
+
 def test_licences(documents, spark):
     texts = ["Words.\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.", "This work is licensed under the GNU General Public License, version 3.",
              "She has a license to drive and permission to park.", None, "", "Copyright. Licensed under the Apache License, Version 2.0."]
