@@ -15,14 +15,22 @@ BROADCAST_WINDOWS = 2_000_000  # about 100 MB; more are joined by a shuffle
 # Marks of slots, from the private use area: a number, a name, a unit.
 NUMBER, NAME, UNIT = "\ue000", "\ue001", "\ue002"
 UNITS = "mm|cm|m|km|in|ft|mi|miles?|mg|g|kg|lbs?|ml|l|litres?|liters?|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?|mph|kmh|hz|w|kw|j|kj|percent|cents?|dollars?|euros?|pounds?|degrees?"
+# Capitalised, these are never names.
+FUNCTION_WORDS = (
+    "a|an|the|this|that|these|those|there|here|i|you|he|she|it|we|they|his|her|its|my|your|our|their|who|whom|whose|what|which|when|where|why|how|"
+    "is|are|was|were|be|has|have|had|do|does|did|can|could|would|should|must|if|then|else|and|or|but|nor|not|no|yes|so|as|at|by|for|from|in|into|of|off|on|out|over|to|under|up|with|without|"
+    "after|before|between|during|until|while|since|because|although|about|all|any|both|each|every|some|many|much|more|most|one|two|only|also|let"
+)
 
 
 def slot_words(text: Column) -> Column:
     """The words of a text in lower case, one space between them.
 
-    Numbers, capitalised words inside a sentence, and units after a number carry
-    the mark of their kind in front of their value."""
-    named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N}],? )\p{Lu}", NAME + "$0")
+    Numbers, capitalised words, and units after a number carry the mark of their
+    kind in front of their value.  Function words are never names, and words all
+    in capitals only behind a word that is not."""
+    capital = r"(?=\p{Lu})(?:(?<=[\p{Ll}\p{N}],? )|(?<![\p{L}\p{M}\p{N}])(?=\p{Lu}\p{M}*\p{Ll}))"
+    named = F.regexp_replace(text, rf"{capital}(?!(?i:{FUNCTION_WORDS})(?![\p{{L}}\p{{M}}]))", NAME)
     numbered = F.regexp_replace(named, r"\p{N}+", f" {NUMBER}$0 ")
     words = F.lower(F.regexp_replace(numbered, rf"[^\p{{L}}\p{{M}}\p{{N}}{NUMBER}-{UNIT}]+", " "))
     return F.trim(F.regexp_replace(words, rf"({NUMBER}\p{{N}}+) ({UNITS})(?= |$)", f"$1 {UNIT}$2"))

@@ -133,6 +133,13 @@ def test_an_item_is_found_behind_a_similar_phrase(documents, spark):
     assert sorted((r.doc_id, r.coverage, r.consistency) for r in got) == [(0, 1.0, 1.0), (1, 1.0, 1.0), (2, 1.0, 1.0)]
 
 
+def test_names_that_open_sentences_are_slots(documents, spark):
+    asked = "Tom has 5 apples. Anna has 3 apples. How many apples do they have together?"
+    items = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    texts = [asked.replace("Tom", "Ben").replace("Anna", "Lisa"), "Well. " + asked, "Tom has a dog. Anna has a cat. How many pets do they have?"]
+    assert sorted(r.doc_id for r in benchmark_matches(documents(enumerate(texts)), items).collect()) == [0, 1]
+
+
 def test_licences(documents, spark):
     texts = ["Words.\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.", "This work is licensed under the GNU General Public License, version 3.",
              "She has a license to drive and permission to park.", None, "", "Copyright. Licensed under the Apache License, Version 2.0."]
