@@ -9,7 +9,8 @@ from surveyspark.llm.shared import row_key, saved
 from surveyspark.sources.tables import read_table
 
 WORDS = 5  # of a template window, and how far a match may grow beyond it
-LITERAL_WORDS = 3  # that a window needs beside its slots
+PLAIN_WORDS = 3  # that a window needs beside its slots to match with other values in them
+SHORTEST = 3  # words of an item; one or two are a common phrase
 BROADCAST_WINDOWS = 2_000_000  # about 100 MB; more are joined by a shuffle
 
 # Marks of slots, from the private use area: a number, a name, a unit.
@@ -52,14 +53,24 @@ def _worded(texts: DataFrame, *kept: str) -> DataFrame:
         F.split(F.regexp_replace(marked, f"([{NUMBER}-{UNIT}])[^ ]+", "$1"), " ").alias("template"))
 
 
-def _windows(worded: DataFrame, *kept: str) -> DataFrame:
-    """Each run of ``WORDS`` words: its ``place``, the hash of its template as
-    ``window``, and how many ``plain`` words it has."""
+def _windows(worded: DataFrame, sizes: list[int], *kept: str) -> DataFrame:
+    """Each run of as many words as ``sizes`` say: its ``place``, ``size`` and, as
+    ``window``, the hash of its template; with few plain words, or fewer than
+    ``WORDS`` in all, the hash of its words as they are."""
     # outer, or Spark would split every text once more to look for empty arrays
-    placed = worded.select("*", F.posexplode_outer("template").alias("place", "word"))
-    template = [F.get("template", F.col("place") + i) for i in range(WORDS)]
+    placed = worded.select("*", F.posexplode_outer("template").alias("place", "word")).where("word != ''")
+    template, words = ([F.get(column, F.col("place") + i) for i in range(WORDS)] for column in ("template", "words"))
     plain = sum(((~_is_slot(word)).cast("int") for word in template), F.lit(0))
-    return placed.where((F.col("word") != "") & (template[-1] != "")).select(*kept, "place", F.xxhash64(*template).alias("window"), plain.alias("plain"))
+
+    def window(size: int) -> Column:
+        literal = F.xxhash64(*words[:size])
+        return F.when(template[size - 1] != "", literal if size < WORDS else F.when(plain >= PLAIN_WORDS, F.xxhash64(*template)).otherwise(literal))
+
+    if len(sizes) == 1:
+        found = placed.select(*kept, "place", F.lit(sizes[0]).alias("size"), window(sizes[0]).alias("window"))
+    else:
+        found = placed.select(*kept, "place", F.inline(F.array(*[F.struct(F.lit(n).alias("size"), window(n).alias("window")) for n in sizes])))
+    return found.where("window is not null")
 
 
 def _around(words: str, place: str) -> Column:
@@ -71,7 +82,7 @@ def _common_words(at: Column) -> Column:
     """The words that item and document share without a gap around a common
     window: their place in the item, and what fills them on both sides if they are slots."""
     zipped = F.transform(F.arrays_zip("asked_template", "given_template", "asked", "given"), lambda w, i: F.struct(
-        (i - WORDS).alias("i"), ((w["asked_template"] == w["given_template"]) & (w["asked_template"] != "")).alias("same"),
+        (i - WORDS).alias("i"), (((w["asked_template"] == w["given_template"]) | (w["asked"] == w["given"])) & (w["asked"] != "")).alias("same"),
         F.when(_is_slot(w["asked_template"]), F.struct(w["asked"].alias("asked"), w["given"].alias("given"))).alias("slot")))
     gaps = F.transform(F.filter(zipped, lambda w: ~w["same"]), lambda w: w["i"])
     before = F.coalesce(F.array_max(F.filter(gaps, lambda i: i < 0)), F.lit(-WORDS - 1))
@@ -96,20 +107,24 @@ def benchmark_matches(
 
     One row for each document and item: the id column, ``item_id``, ``coverage``,
     ``consistency`` (1.0 without slots), both of the best place, and ``row``, a key
-    of the document's id and text.  Windows with fewer than three plain words prove
-    nothing and are left out, so an item of fewer than five words, or mostly of
-    numbers, is never found.  Null and empty texts match nothing; repeated rows of
-    either table match once each id and text.  An empty table gives no rows.
+    of the document's id and text.  Windows with fewer than three plain words match
+    with the same values only, and so does an item of three or four words as a
+    whole; one or two words are a common phrase and match nothing.  Null and empty
+    texts match nothing; repeated rows of either table match once each id and text.
+    An empty table gives no rows.
     """
-    questions = benchmark.select(F.col(item_col).alias("item_id"), slot_words(F.col(item_text_col)).alias("marked")).where("marked != ''").distinct()
-    items = saved(_worded(questions.select(F.monotonically_increasing_id().alias("item"), "item_id", "marked"), "item", "item_id"), "benchmark-items")
-    asked = saved(_windows(items, "item").where(F.col("plain") >= LITERAL_WORDS).select("item", "window", F.col("place").alias("at")), "benchmark-windows")
-    items = items.select("item", "item_id", (F.size("words") - 2 * WORDS).alias("length"), F.col("words").alias("item_words"), F.col("template").alias("item_template"))
+    questions = benchmark.select(F.col(item_col).alias("item_id"), slot_words(F.col(item_text_col)).alias("marked")).distinct()
+    numbered = _worded(questions.select(F.monotonically_increasing_id().alias("item"), "item_id", "marked"), "item", "item_id")
+    items = saved(numbered.withColumn("length", F.size("words") - 2 * WORDS).where(F.col("length") >= SHORTEST), "benchmark-items")
+    short = [r.length for r in items.where(F.col("length") < WORDS).select("length").distinct().collect()]  # two at most
+    whole = F.col("size") == F.least("length", F.lit(WORDS))
+    asked = saved(_windows(items, [WORDS, *short], "item", "length").where(whole).select("item", "window", F.col("place").alias("at")), "benchmark-windows")
+    items = items.select("item", "item_id", "length", F.col("words").alias("item_words"), F.col("template").alias("item_template"))
     if asked.count() <= BROADCAST_WINDOWS:
         asked, items = F.broadcast(asked), F.broadcast(items)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row"), slot_words(F.col(text_col)).alias("marked"))
-    given = _windows(_worded(texts, "row", "doc_id"), "row", "doc_id", "words", "template")
+    given = _windows(_worded(texts, "row", "doc_id"), [WORDS, *short], "row", "doc_id", "words", "template")
     # a common window brings its neighbours along, so no text is read or moved again
     given = given.select("row", "doc_id", "window", "place", _around("words", "place").alias("given"), _around("template", "place").alias("given_template"))
     matches = given.join(asked, "window").join(items, "item").select(

@@ -140,6 +140,14 @@ def test_names_that_open_sentences_are_slots(documents, spark):
     assert sorted(r.doc_id for r in benchmark_matches(documents(enumerate(texts)), items).collect()) == [0, 1]
 
 
+def test_short_items_and_items_of_numbers(documents, spark):
+    asked = ["A train covers 120 km in 3 hours", "What is 17 * 23?", "12 + 7 + 5 + 9 + 4 + 8 = ?", "Who wrote Hamlet?"]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    texts = [f"Some words before. {a} And after." for a in asked] + ["A train covers 250 km in 5 hours", "What is 18 * 23?", "13 + 7 + 6 + 9 + 5 + 8 = ?", "who wrote hamlet", "Who wrote it?"]
+    got = benchmark_matches(documents(enumerate(texts)), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 0), (7, 3)]
+
+
 def test_licences(documents, spark):
     texts = ["Words.\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.", "This work is licensed under the GNU General Public License, version 3.",
              "She has a license to drive and permission to park.", None, "", "Copyright. Licensed under the Apache License, Version 2.0."]
