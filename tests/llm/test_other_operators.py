@@ -148,6 +148,14 @@ def test_short_items_and_items_of_numbers(documents, spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 0), (7, 3)]
 
 
+def test_common_phrases_far_apart_are_no_item(documents, spark):
+    asked = "What is the capital of France and what is the name of the river that runs through it?"
+    items = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    phrases = ["what is the capital of", "what is the name of", "the name of the river", "river that runs through it"]
+    texts = [(" and so on" * 500 + " ").join(phrases), "words " * 3000 + asked]
+    assert [r.doc_id for r in benchmark_matches(documents(enumerate(texts)), items).collect()] == [1]
+
+
 def test_licences(documents, spark):
     texts = ["Words.\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.", "This work is licensed under the GNU General Public License, version 3.",
              "She has a license to drive and permission to park.", None, "", "Copyright. Licensed under the Apache License, Version 2.0."]
