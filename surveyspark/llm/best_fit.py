@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,20 +12,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveyspark.llm.packing import _BYTE_NAMES, _SIGNS
+from surveyspark.llm.packing import _BYTE_NAMES
 from surveyspark.llm.shared import saved
 from surveyspark.sources.tables import read_table
 
 # The linear program: how often it is solved, its steps, how strongly each step moves the
 # prices, and what part of the best worth a configuration needs to take part in a step.
 ROUNDS, STEPS, RATE, SLACK = 4, 30, 0.1, 0.999
-# Chunks whose ids a worker remembers between tasks (about 250 MB at most).
-KNOWN_CHUNKS = 1_000_000
 BATCH_TOKENS = 1 << 20
-# A word with the space before it, or a run of white space up to such a space.
-_CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s+")
-_OTHER_SPACE = re.compile("[\x1c-\x1f]|<\\|")
-_SIGN_TEXT = _SIGNS.decode()
+# How byte-level BPE splits a text before it merges bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 # --- the plan: which lengths share a sequence --------------------------------
@@ -157,41 +153,34 @@ def _places(plan: list[tuple[list[int], int]]) -> dict[str, np.ndarray]:
 
 # --- the pieces ---------------------------------------------------------------
 
-class _Chunks(dict):
-    """Ids of chunks of text; a new chunk is encoded when it is first asked for."""
+def load_encoder(path: str):
+    """An encoder for a tokenizer file of byte-level BPE, which gives the same ids.
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    It writes ids straight to a buffer and so is several times as fast as the file's
+    own library.  It needs ids in the order of the merges."""
+    import tiktoken
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        own = json.load(file)
+    special = {t["content"]: t["id"] for t in own["added_tokens"]}
+    ids = own["model"]["vocab"]
+    merged = [ids["".join(m if isinstance(m, list) else m.split(" "))] for m in own["model"]["merges"]]
+    if own["normalizer"] or merged != sorted(merged):
+        raise ValueError(f"{path} is no plain byte-level BPE with ids in the order of its merges")
+    bytes_of = {chr(name): byte for byte, name in _BYTE_NAMES.items()}
+    ranks = {bytes(bytes_of.get(c, ord(c)) for c in token): i for token, i in ids.items() if token not in special}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, chunk: str) -> bytes:
-        stem = chunk.rstrip(_SIGN_TEXT)
-        letters = stem[1:] if stem[:1] == " " else stem
-        if len(stem) < len(chunk) and letters.isalpha():  # signs are split from letters
-            found = self[stem] + self.whole(chunk[len(stem) :])
-        elif letters.isalpha() and max(letters) < "ɐ":
-            mapped = stem.encode().decode("latin-1").translate(_BYTE_NAMES)
-            found = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(mapped)])
-        else:
-            found = self.whole(chunk)
-        self[chunk] = found
-        return found
+_encoders: dict[str, object] = {}  # by path; they outlive a task
 
-    def encode(self, text: str) -> bytes:
-        if len(self) > KNOWN_CHUNKS:
-            self.clear()
-        if _OTHER_SPACE.search(text):  # special tokens, and signs that Python alone calls space
-            return self.whole(text)
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text)))
 
-
-_known: dict[str, _Chunks] = {}  # by path; known chunks outlive a task
+def _pieces(batch: pa.RecordBatch, rows: list[tuple], task: int) -> pa.RecordBatch:
+    row, piece, start, length, ids, nth = zip(*rows)
+    return pa.RecordBatch.from_arrays(
+        [batch.column("doc").take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
+         pa.array(ids, pa.binary()), pa.array([task] * len(rows), pa.int32()), pa.array(nth, pa.int64())],
+        ["doc", "piece", "start", "length", "ids", "task", "nth"])
 
 
 def _cutter(tokenizer_path: str, end_id: int, length: int):
@@ -199,37 +188,28 @@ def _cutter(tokenizer_path: str, end_id: int, length: int):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pieces of each document, numbered within this task and length."""
-        if tokenizer_path not in _known:
-            _known[tokenizer_path] = _Chunks(tokenizer_path)
-        chunks, task = _known[tokenizer_path], TaskContext.get().partitionId()
+        if tokenizer_path not in _encoders:
+            _encoders[tokenizer_path] = load_encoder(tokenizer_path)
+        encoder, task = _encoders[tokenizer_path], TaskContext.get().partitionId()
         seen = [0] * (length + 1)
-        docs: list = []
-        rows: list[tuple] = []
-        held = 0
-
-        def done() -> pa.RecordBatch:
-            piece, start, size, ids, nth = zip(*rows)
-            return pa.RecordBatch.from_arrays(
-                [pa.concat_arrays(docs), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(size, pa.int64()),
-                 pa.array(ids, pa.binary()), pa.array([task] * len(rows), pa.int32()), pa.array(nth, pa.int64())],
-                ["doc", "piece", "start", "length", "ids", "task", "nth"])
-
         for batch in batches:
+            rows: list[tuple] = []
+            held = 0
             for row in range(batch.num_rows):
-                ids = chunks.encode(batch.column("text")[row].as_py() or "") + end
+                text = batch.column("text")[row].as_py() or ""
+                ids = encoder.encode_to_numpy(text, allowed_special="all").tobytes() + end
                 total = len(ids) // 4
                 first = (total - 1) % length + 1  # the first piece is the short one
                 for piece, stop in enumerate(range(first, total + 1, length)):
                     start = max(0, stop - length)
-                    rows.append((piece, start, stop - start, ids[4 * start : 4 * stop], seen[stop - start]))
-                    docs.append(batch.column("doc").slice(row, 1))
+                    rows.append((row, piece, start, stop - start, ids[4 * start : 4 * stop], seen[stop - start]))
                     seen[stop - start] += 1
                     held += stop - start
                     if held >= BATCH_TOKENS:
-                        yield done()
-                        docs, rows, held = [], [], 0
-        if rows:
-            yield done()
+                        yield _pieces(batch, rows, task)
+                        rows, held = [], 0
+            if rows:
+                yield _pieces(batch, rows, task)
 
     return cut
 
