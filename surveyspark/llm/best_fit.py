@@ -184,10 +184,10 @@ def _pieces(batch: pa.RecordBatch, rows: list[tuple], task: int) -> pa.RecordBat
 
 
 def _cutter(tokenizer_path: str, end_id: int, length: int):
-    end = np.array([end_id], "<u4").tobytes()
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pieces of each document, numbered within this task and length."""
+        """Pieces of each document, numbered within this task and length.
+
+        Ids take two bytes each where that is enough, until they are placed."""
         if tokenizer_path not in _encoders:
             _encoders[tokenizer_path] = load_encoder(tokenizer_path)
         encoder, task = _encoders[tokenizer_path], TaskContext.get().partitionId()
@@ -197,12 +197,13 @@ def _cutter(tokenizer_path: str, end_id: int, length: int):
             held = 0
             for row in range(batch.num_rows):
                 text = batch.column("text")[row].as_py() or ""
-                ids = encoder.encode_to_numpy(text, allowed_special="all").tobytes() + end
-                total = len(ids) // 4
+                ids = np.append(encoder.encode_to_numpy(text, allowed_special="all"), np.uint32(end_id))
+                ids = ids.astype("<u2" if ids.max() < 1 << 16 else "<u4")
+                total = len(ids)
                 first = (total - 1) % length + 1  # the first piece is the short one
                 for piece, stop in enumerate(range(first, total + 1, length)):
                     start = max(0, stop - length)
-                    rows.append((row, piece, start, stop - start, ids[4 * start : 4 * stop], seen[stop - start]))
+                    rows.append((row, piece, start, stop - start, ids[start:stop].tobytes(), seen[stop - start]))
                     seen[stop - start] += 1
                     held += stop - start
                     if held >= BATCH_TOKENS:
@@ -219,9 +220,10 @@ def _placer(places: dict[str, np.ndarray]):
         for batch in batches:
             rank = batch.column("rank").to_numpy()
             at = np.searchsorted(places["key"], (batch.column("length").to_numpy() << 45) + rank, side="right") - 1
-            kept = [batch.column(c) for c in ("doc", "piece", "start", "length", "ids")]
+            kept = [batch.column(c) for c in ("doc", "piece", "start", "length")]
+            ids = [np.frombuffer(i, f"<u{len(i) // n}").astype("<u4").tobytes() for i, n in zip(batch.column("ids").to_pylist(), batch.column("length").to_pylist())]
             sequence = places["sequence"][at] + rank - places["first"][at]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(sequence), pa.array(places["offset"][at])],
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(ids, pa.binary()), pa.array(sequence), pa.array(places["offset"][at])],
                                              ["doc", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
     return place
