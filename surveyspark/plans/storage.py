@@ -15,7 +15,7 @@ from surveyspark.codebook import SURVEY_COLUMNS
 from surveyspark.plans.cleaning import cleaned_responses
 from surveyspark.plans.cleaning_sql import ANSWERS, CLEANED_RESPONSES_CTE
 from surveyspark.plans.reports import stored_docs
-from surveyspark.sources.snapshots import merge_snapshot, upsert_by_key
+from surveyspark.sources.keyed import KeyedTable, upsert
 from surveyspark.sources.store import STORED_DOCS_SCHEMA, append_table, conform, document_ids
 from surveyspark.sources.workspace import job_dir
 
@@ -57,9 +57,11 @@ def store_upsert_cleaned(spark: SparkSession, data_dir: str, store_root: str | N
     """Merge cleaned respondents into a store keyed by resp_id: new
     respondents are inserted, stored ones replaced.  Returns the store after
     the merge; merging the same input again leaves it unchanged."""
-    store_root = store_root or job_dir(spark, "keyed_store")
+    store = KeyedTable(spark, store_root or job_dir(spark, "keyed_store"), "resp_id")
     updates = cleaned_responses(spark, data_dir)
-    return merge_snapshot(spark, store_root, updates, lambda cur, upd: upsert_by_key(cur, upd, "resp_id"))
+    if store.version is None:
+        return store.replace(updates.dropDuplicates(["resp_id"]))
+    return store.merge(updates, lambda current, new: upsert(current, new, "resp_id"))
 
 
 # SQL of what the scan and the keyed merge return, for independent checks.

@@ -11,7 +11,7 @@ from surveyspark.codebook import SURVEY_COLUMNS
 from surveyspark.operators.changes import apply_latest, clean_feed, latest_changes
 from surveyspark.plans import corrections, storage
 from surveyspark.plans.jobs import with_row_keys
-from surveyspark.sources.snapshots import merge_snapshot, read_current, upsert_by_key
+from surveyspark.sources.keyed import KeyedTable, upsert
 from surveyspark.sources.store import STORED_DOCS_SCHEMA, conform
 
 from conftest import as_bag, assert_matches_sql
@@ -59,14 +59,38 @@ def test_scan_and_upsert_match_sql(spark, sf001, scratch):
 
 
 def test_upsert_replaces_and_inserts(spark, scratch):
-    root = f"{scratch}/kv"
+    table = KeyedTable(spark, f"{scratch}/kv", "k", buckets=4)
+    schema = "k INT, v STRING"
+    assert table.version is None
+    table.replace(spark.createDataFrame([(1, "a"), (2, "b")], schema))
+    merged = table.merge(spark.createDataFrame([(2, "B"), (3, "c"), (3, "c")], schema), lambda cur, new: upsert(cur, new, "k"))
+    assert sorted(map(tuple, merged.collect())) == [(1, "a"), (2, "B"), (3, "c")]
+    assert sorted(map(tuple, table.read(version=1).collect())) == [(1, "a"), (2, "b")]
 
-    def merge(cur, upd):
-        return upsert_by_key(cur, upd, "k")
 
-    merge_snapshot(spark, root, spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING"), merge)
-    merge_snapshot(spark, root, spark.createDataFrame([(2, "B"), (3, "c"), (3, "c")], "k INT, v STRING"), merge)
-    assert sorted(tuple(r) for r in read_current(spark, root).collect()) == [(1, "a"), (2, "B"), (3, "c")]
+def test_a_merge_rewrites_only_touched_buckets(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/kv", "k", buckets=8)
+    table.replace(spark.range(500).select(F.col("id").alias("k"), F.lit(0).alias("v")))
+    one = spark.createDataFrame([(77, 1)], "k BIGINT, v INT")
+    table.merge(one, lambda cur, new: upsert(cur, new, "k"))
+    assert len(table.changed_buckets(since=1)) == 1
+    assert table.read().where("v = 1").count() == 1 and table.read().count() == 500
+    table.merge(one.limit(0), lambda cur, new: upsert(cur, new, "k"))
+    assert table.version == 2
+
+
+def test_a_stopped_merge_leaves_the_table(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/kv", "k", buckets=2)
+    table.replace(spark.range(10).select(F.col("id").alias("k")))
+
+    def fail(current, new):
+        return current.select(F.raise_error(F.lit("stopped")).cast("bigint").alias("k"))
+
+    with pytest.raises(Exception):
+        table.merge(spark.range(3).select(F.col("id").alias("k")), fail)
+    assert table.version == 1 and table.read().count() == 10
+    emptied = table.merge(table.read(), lambda current, new: current.limit(0))
+    assert emptied.count() == 0 and table.version == 2
 
 
 # Respondents and changes below are made up for the test.
