@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveyspark.functions.rates import percent
-from surveyspark.operators.summaries import order_by_keys
+from surveyspark.operators.summaries import order_by_keys, rate_with_counts
 from surveyspark.plans.cleaning import cleaned_responses, responses
 from surveyspark.sources.tables import read_table
 
@@ -175,3 +175,18 @@ def age_standardized_prevalence_by_state(spark: SparkSession, data_dir: str) ->
         percent(F.col("n_diabetes"), F.col("n")).alias("crude_prevalence"),
         (F.col("__wp") / F.col("__w") * F.lit(100.0)).alias("age_standardized_prevalence"),
     )
+
+
+def income_gradient_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diabetes prevalence per state and income band over cleaned respondents counted
+    once, with the slope of prevalence across a state's bands (least squares, weighted
+    by respondents); NULL for a state with one band."""
+    once = cleaned_responses(spark, data_dir, ("resp_id", "state_code")).dropDuplicates(["resp_id"])
+    bands = rate_with_counts(once, ["state_code", "INCOME2"], F.col("DIABETE3") == 1)
+    n, x, y = F.col("n"), F.col("INCOME2"), F.col("prevalence")
+    over = lambda value: F.sum(value).over(Window.partitionBy("state_code"))
+    # distances from the weighted means keep the sums small
+    dx, dy = x - over(n * x) / over(n), y - over(n * y) / over(n)
+    apart = bands.withColumn("dx", dx).withColumn("dy", dy)
+    slope = F.when(F.count(F.lit(1)).over(Window.partitionBy("state_code")) > 1, F.round(over(n * F.col("dx") * F.col("dy")) / over(n * F.col("dx") ** 2), 6))
+    return apart.select("state_code", "INCOME2", "n", F.col("n_hit").alias("n_diabetes"), "prevalence", slope.alias("slope"))

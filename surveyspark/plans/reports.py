@@ -308,6 +308,32 @@ def prevalence_by_income_and_coverage(spark: SparkSession, data_dir: str) -> Dat
     return query_view(spark, stored_docs(spark, data_dir), "stored_docs", PREVALENCE_BY_INCOME_AND_COVERAGE_SQL)
 
 
+# Care skipped over cost, with and without diabetes, by education.
+SKIPPED_CARE_SQL = """
+WITH grouped AS (
+  SELECT EDUCA,
+    count(CASE WHEN DIABETE3 = 1 THEN 1 END) AS n_diabetes,
+    count(CASE WHEN DIABETE3 = 0 THEN 1 END) AS n_other,
+    count(CASE WHEN DIABETE3 = 1 AND MEDCOST = 1 THEN 1 END) * 1E0 AS diabetes_skipped,
+    count(CASE WHEN DIABETE3 = 0 AND MEDCOST = 1 THEN 1 END) * 1E0 AS other_skipped
+  FROM stored_docs GROUP BY EDUCA
+), rates AS (
+  SELECT EDUCA, n_diabetes, n_other,
+    diabetes_skipped / nullif(n_diabetes, 0) * 100 AS skipped_diabetes,
+    other_skipped / nullif(n_other, 0) * 100 AS skipped_other
+  FROM grouped
+)
+SELECT *, skipped_diabetes - skipped_other AS gap FROM rates ORDER BY EDUCA NULLS FIRST
+"""
+
+
+def sql_view(spark: SparkSession, data_dir: str, name: str = "stored_docs", sql: str = SKIPPED_CARE_SQL) -> DataFrame:
+    """Run a report that the user keeps as SQL text over the stored rows, which it
+    reads under ``name``.  The default text compares care skipped over cost with and
+    without diabetes, per education level."""
+    return query_view(spark, stored_docs(spark, data_dir), name, sql)
+
+
 def respondent_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored run and yes/no risk flag: rows with the flag 0 or 1 and the
     share with 1, to spot extracts whose coding changed between runs.

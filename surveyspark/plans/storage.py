@@ -7,7 +7,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,6 +64,43 @@ def store_upsert_cleaned(spark: SparkSession, data_dir: str, store_root: str | N
     return store.merge(updates, lambda current, new: upsert(current, new, "resp_id"))
 
 
+def answers_key(names: Sequence[str] = SURVEY_COLUMNS) -> Column:
+    """All answers of a row as one text, equal for equal answers, NULLs included."""
+    return F.concat_ws(",", *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("-")) for c in names])
+
+
+def without_rerun_copies(stored: DataFrame) -> DataFrame:
+    """Stored rows without those that another run holds too.
+
+    Rows are copies if all answers are equal.  Of each set of copies the rows of one
+    run stay, all of them: the run with most of them, on a tie the first by id.  Only
+    the pairs of answers and run that lose are looked up, so a combination of answers
+    with very many rows is counted before it is shuffled."""
+    keyed = stored.withColumn("answers", answers_key())
+    runs = keyed.groupBy("answers", "run_id").agg(F.count(F.lit(1)).alias("n"))
+    winners = runs.groupBy("answers").agg(F.min(F.struct(-F.col("n"), "run_id")).getField("run_id").alias("kept"))
+    losers = runs.join(winners, "answers").where("run_id != kept").select("answers", "run_id")
+    return keyed.join(losers, ["answers", "run_id"], "left_anti").select(*stored.columns)
+
+
+def drop_rerun_copies(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Rid the store of rows that re-runs appended again; returns it afterwards.
+
+    The first call fills the store under ``store_root`` from the stored rows; later
+    ones clean that store itself.  It is replaced in one step, so a stop half-way
+    leaves it as it was."""
+    store = KeyedTable(spark, store_root or job_dir(spark, "store_without_copies"), "doc_id")
+    rows = stored_docs(spark, data_dir) if store.version is None else store.read()
+    return store.replace(without_rerun_copies(rows))
+
+
+# SQL of the store without copies: answers are equal, NULLs included, by their partition.
+DROP_RERUN_COPIES_SQL = f"""
+WITH counted AS (SELECT *, count(*) OVER (PARTITION BY {', '.join(SURVEY_COLUMNS)}, run_id) AS n FROM stored_docs)
+SELECT doc_id, run_id, stored_ts, {', '.join(SURVEY_COLUMNS)} FROM counted
+QUALIFY run_id = first_value(run_id) OVER (PARTITION BY {', '.join(SURVEY_COLUMNS)} ORDER BY n DESC, run_id)
+"""
+
 # SQL of what the scan and the keyed merge return, for independent checks.
 SCAN_STORE_SQL = "SELECT doc_id, run_id, " + ", ".join(f"{c}::INTEGER AS {c}" for c in SURVEY_COLUMNS) + " FROM stored_docs"
 
