@@ -119,13 +119,25 @@ def test_resumable_intake_stores_each_file_once(spark, sf001, scratch):
     assert intake.ingest_resumable(spark, files, lines, store, ledger) == found.count() - 1
     assert intake.ingest_resumable(spark, files, lines, store, ledger) == 0
     assert spark.read.parquet(ledger).count() == found.count()
-    assert spark.read.parquet(store).where("run_id = 'run-stopped'").isEmpty()
-    assert not spark.read.parquet(store).where("run_id = 'run-early'").isEmpty()
-    got = spark.read.parquet(store).select(*intake.OUTPUT_KEYS, *SURVEY_COLUMNS)
+    stored = intake.stored_rows(spark, store)
+    assert stored.where("run_id = 'run-stopped'").isEmpty()
+    assert not stored.where("run_id = 'run-early'").isEmpty()
+    got = stored.select(*intake.OUTPUT_KEYS, *SURVEY_COLUMNS)
     want = intake.ingest_survey_extracts(spark, sf001, f"{scratch}/once")
     assert as_bag(got.collect()) == as_bag(want.collect())
 
 
+def test_corrected_extract_without_valid_rows(spark, scratch):
+    # Made-up extracts; the corrected one refuses the diabetes answer.
+    good = ",".join(["1"] * 25)
+    other = [",".join(SURVEY_COLUMNS), good]
+    for answers, etag, left in ((good, "old", 2), ("9" + good[1:], "new", 1)):
+        files, lines = bucket_of(spark, {"landing/a.csv": [",".join(SURVEY_COLUMNS), answers], "landing/b.csv": other})
+        files = files.withColumn("etag", F.when(F.col("path") == "landing/a.csv", etag).otherwise(F.col("etag")))
+        intake.ingest_resumable(spark, files, lines, f"{scratch}/store", f"{scratch}/ledger")
+        assert intake.stored_rows(spark, f"{scratch}/store").count() == left
+
+
 def test_real_files_read_like_the_tables(spark, sf0001, scratch):
     from surveyspark.sources.files import list_objects, read_lines
 
