@@ -16,6 +16,7 @@ from surveyspark.sources.tables import read_table
 
 BAND_ROWS = 5
 MISSED = 1e-5  # chance that banding misses a pair which is just similar enough
+FILTER_BITS = 1 << 27  # of the bitmap that marks candidates, 16 MB on every machine
 BLOCK = 1024  # documents of one side when members of a large group are compared
 
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -174,6 +175,19 @@ def _linker(width: int, percent: int):
     return link
 
 
+def _mostly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is in ``wanted``, and a few others.
+
+    The keys are marked in a bitmap of ``FILTER_BITS`` that all machines get, so rows
+    that surely match nothing stay out of the shuffle of an exact join."""
+    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    position = F.bitmap_bit_position(slot)
+    marks = wanted.groupBy(F.bitmap_bucket_number(slot).alias("page")).agg(F.bitmap_construct_agg(position).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.bit_get(byte, (position % 8).cast("int")) == 1
+    return rows.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("page")).where(marked).drop("page", "marks")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that share at least ``percent`` % of their word shingles.
 
@@ -209,7 +223,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     side = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     members = candidates.join(blocks, "component").withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.select(F.col("node").alias("doc_id"), "component", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
-    links = texts.join(members, "doc_id").groupBy("component", "low", "high").applyInArrow(_linker(width, percent), "u bigint, v bigint")
+    links = _mostly_among(texts, candidates.select(F.col("node").alias("doc_id")), "doc_id").join(members, "doc_id").groupBy("component", "low", "high").applyInArrow(_linker(width, percent), "u bigint, v bigint")
 
     found = connected_components(links)
     groups = nodes.join(found, nodes.node == found.node, "left").select(*same, F.coalesce("component", nodes.node).alias("group_id"))

@@ -9,7 +9,7 @@ import pytest
 
 from surveyspark.llm.components import connected_components
 from surveyspark.llm.lines import drop_repeated_lines
-from surveyspark.llm.near_duplicates import near_duplicate_groups
+from surveyspark.llm.near_duplicates import _mostly_among, near_duplicate_groups
 from surveyspark.llm.suffixes import drop_repeated_passages
 
 
@@ -132,3 +132,10 @@ def test_components_of_a_chain_and_a_star(spark):
 def test_empty_tables(documents):
     for operator in (drop_repeated_lines, near_duplicate_groups, drop_repeated_passages):
         assert operator(documents([])).count() == 0
+
+
+def test_few_rows_pass_the_bitmap_and_all_wanted_ones(spark):
+    rows, wanted = spark.range(20_000), spark.range(0, 20_000, 97)
+    passed = {r.id for r in _mostly_among(rows, wanted, "id").collect()}
+    assert passed >= set(range(0, 20_000, 97)) and len(passed) < 250
+    assert _mostly_among(rows, wanted.limit(0), "id").count() == 0
