@@ -10,11 +10,12 @@ from surveyspark.sources.tables import read_table
 
 WORDS = 5  # of a template window, and how far a match may grow beyond it
 PLAIN_WORDS = 3  # that a window needs beside its slots to match with other values in them
-SHORTEST = 3  # words of an item; one or two are a common phrase
-BROADCAST_WINDOWS = 2_000_000  # about 100 MB; more are joined by a shuffle
 
-# Marks of slots, from the private use area: a number, a name, a unit.
-NUMBER, NAME, UNIT = "\ue000", "\ue001", "\ue002"
+# Marks of slots, from the private use area: a number, a name, a unit; and a point or comma
+# inside a number.
+NUMBER, NAME, UNIT, POINT = "\ue000", "\ue001", "\ue002", "\ue003"
+# "One" is left out, as it mostly stands for a person or thing.
+NUMBER_WORDS = "two|three|four|five|six|seven|eight|nine|ten|eleven|twelve|thirteen|fourteen|fifteen|sixteen|seventeen|eighteen|nineteen|twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety|hundred|thousand|million"
 UNITS = "mm|cm|m|km|in|ft|mi|miles?|mg|g|kg|lbs?|ml|l|litres?|liters?|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?|mph|kmh|hz|w|kw|j|kj|percent|cents?|dollars?|euros?|pounds?|degrees?"
 # Capitalised, these are never names.
 FUNCTION_WORDS = (
@@ -27,14 +28,16 @@ FUNCTION_WORDS = (
 def slot_words(text: Column) -> Column:
     """The words of a text in lower case, one space between them.
 
-    Numbers, capitalised words, and units after a number carry the mark of their
-    kind in front of their value.  Function words are never names, and words all
+    Numbers in digits or words, capitalised words, and units after a number carry the
+    mark of their kind in front of their value.  Function words are never names, and words all
     in capitals only behind a word that is not."""
     capital = r"(?=\p{Lu})(?:(?<=[\p{Ll}\p{N}],? )|(?<![\p{L}\p{M}\p{N}])(?=\p{Lu}\p{M}*\p{Ll}))"
-    named = F.regexp_replace(text, rf"{capital}(?!(?i:{FUNCTION_WORDS})(?![\p{{L}}\p{{M}}]))", NAME)
-    numbered = F.regexp_replace(named, r"\p{N}+", f" {NUMBER}$0 ")
-    words = F.lower(F.regexp_replace(numbered, rf"[^\p{{L}}\p{{M}}\p{{N}}{NUMBER}-{UNIT}]+", " "))
-    return F.trim(F.regexp_replace(words, rf"({NUMBER}\p{{N}}+) ({UNITS})(?= |$)", f"$1 {UNIT}$2"))
+    named = F.regexp_replace(text, rf"{capital}(?!(?i:{FUNCTION_WORDS}|{NUMBER_WORDS})(?![\p{{L}}\p{{M}}]))", NAME)
+    joined = F.regexp_replace(named, r"(?<=\p{N})[.,](?=\p{N})", POINT)
+    numbered = F.regexp_replace(joined, rf"\p{{N}}[\p{{N}}{POINT}]*", f" {NUMBER}$0 ")
+    words = F.lower(F.regexp_replace(numbered, rf"[^\p{{L}}\p{{M}}\p{{N}}{NUMBER}-{POINT}]+", " "))
+    counted = F.regexp_replace(words, rf"(?<![^ ])(?:{NUMBER_WORDS})(?= |$)", f"{NUMBER}$0")
+    return F.trim(F.regexp_replace(counted, rf"({NUMBER}[^ ]+) ({UNITS})(?= |$)", f"$1 {UNIT}$2"))
 
 
 def _is_slot(word: Column) -> Column:
@@ -91,7 +94,7 @@ def _common_words(at: Column) -> Column:
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", min_share: float = 0.8,
+    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", min_share: float = 0.8, min_words: int = 3,
 ) -> DataFrame:
     """Documents that hold a benchmark item, word for word or re-parameterised.
 
@@ -108,20 +111,18 @@ def benchmark_matches(
     One row for each document and item: the id column, ``item_id``, ``coverage``,
     ``consistency`` (1.0 without slots), both of the best place, and ``row``, a key
     of the document's id and text.  Windows with fewer than three plain words match
-    with the same values only, and so does an item of three or four words as a
-    whole; one or two words are a common phrase and match nothing.  Null and empty
-    texts match nothing; repeated rows of either table match once each id and text.
+    with the same values only, and so does an item of less than five words as a whole.
+    Items of less than ``min_words`` words are left out, as one or two words are a
+    common phrase; 1 keeps all.  Null and empty texts match nothing; repeated rows of either table match once each id and text.
     An empty table gives no rows.
     """
     questions = benchmark.select(F.col(item_col).alias("item_id"), slot_words(F.col(item_text_col)).alias("marked")).distinct()
     numbered = _worded(questions.select(F.monotonically_increasing_id().alias("item"), "item_id", "marked"), "item", "item_id")
-    items = saved(numbered.withColumn("length", F.size("words") - 2 * WORDS).where(F.col("length") >= SHORTEST), "benchmark-items")
-    short = [r.length for r in items.where(F.col("length") < WORDS).select("length").distinct().collect()]  # two at most
+    items = saved(numbered.withColumn("length", F.size("words") - 2 * WORDS).where(F.col("length") >= min_words), "benchmark-items")
+    short = [r.length for r in items.where(F.col("length") < WORDS).select("length").distinct().collect()]  # four at most
     whole = F.col("size") == F.least("length", F.lit(WORDS))
     asked = saved(_windows(items, [WORDS, *short], "item", "length").where(whole).select("item", "window", F.col("place").alias("at")), "benchmark-windows")
     items = items.select("item", "item_id", "length", F.col("words").alias("item_words"), F.col("template").alias("item_template"))
-    if asked.count() <= BROADCAST_WINDOWS:
-        asked, items = F.broadcast(asked), F.broadcast(items)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row"), slot_words(F.col(text_col)).alias("marked"))
     given = _windows(_worded(texts, "row", "doc_id"), [WORDS, *short], "row", "doc_id", "words", "template")

@@ -16,7 +16,7 @@ from surveyspark.sources.tables import read_table
 
 BAND_ROWS = 5
 MISSED = 1e-5  # chance that banding misses a pair which is just similar enough
-FILTER_BITS = 1 << 27  # of the bitmap that marks candidates, 16 MB on every machine
+FILTER_BITS = 1 << 26  # of the bitmap that marks candidates, 8 MB on every machine
 BLOCK = 1024  # documents of one side when members of a large group are compared
 
 _LOWER = np.arange(256, dtype=np.uint64)

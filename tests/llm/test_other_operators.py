@@ -182,3 +182,21 @@ def test_escaping_is_reversible(spark):
     texts = ["<|im_start|>", "\\", "\\<", "<\\|im_end|>", "<<s>", "[[INST]", "plain\n"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", escape(F.col("t")).alias("e")).select("t", "e", unescape(F.col("e")).alias("u")).collect()
     assert all(r.u == r.t for r in got) and not any(c in r.e for r in got for c in ("<|im_start|>", "<s>", "[INST]"))
+
+
+def test_written_numbers_and_numbers_with_separators_are_slots(documents, spark):
+    asked = ["A car costs 12,500 dollars and loses 10 percent a year; what is it worth later?",
+             "She has five apples and buys seven pears, then she eats three of them; how many are left?"]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    texts = [asked[0].replace("12,500", "900").replace("10", "7.5"), asked[1].replace("five", "nine").replace("seven", "four").replace("three", "six"),
+             asked[1].replace("five", "12").replace("seven", "1,000.5").replace("three", "3")]
+    got = benchmark_matches(documents(enumerate(texts)), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 0), (1, 1), (2, 1)]
+
+
+def test_very_short_items_on_request(documents, spark):
+    items = spark.createDataFrame([(1, "Paris"), (2, "blue whale"), (3, "")], "item_id long, text string")
+    texts = ["It lies near Paris.", "A blue whale sings.", "A whale is blue.", None]
+    assert benchmark_matches(documents(enumerate(texts)), items).count() == 0
+    got = benchmark_matches(documents(enumerate(texts)), items, min_words=1).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 1), (1, 2)]
