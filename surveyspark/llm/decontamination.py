@@ -33,10 +33,10 @@ def slot_words(text: Column) -> Column:
     in capitals only behind a word that is not."""
     capital = r"(?=\p{Lu})(?:(?<=[\p{Ll}\p{N}],? )|(?<![\p{L}\p{M}\p{N}])(?=\p{Lu}\p{M}*\p{Ll}))"
     named = F.regexp_replace(text, rf"{capital}(?!(?i:{FUNCTION_WORDS}|{NUMBER_WORDS})(?![\p{{L}}\p{{M}}]))", NAME)
-    joined = F.regexp_replace(named, r"(?<=\p{N})[.,](?=\p{N})", POINT)
+    joined = F.regexp_replace(named, r"[.,](?<=\p{N}.)(?=\p{N})", POINT)
     numbered = F.regexp_replace(joined, rf"\p{{N}}[\p{{N}}{POINT}]*", f" {NUMBER}$0 ")
-    words = F.lower(F.regexp_replace(numbered, rf"[^\p{{L}}\p{{M}}\p{{N}}{NUMBER}-{POINT}]+", " "))
-    counted = F.regexp_replace(words, rf"(?<![^ ])(?:{NUMBER_WORDS})(?= |$)", f"{NUMBER}$0")
+    words = F.lower(F.regexp_replace(F.concat(F.lit(" "), numbered), rf"[^\p{{L}}\p{{M}}\p{{N}}{NUMBER}-{POINT}]+", " "))
+    counted = F.regexp_replace(words, rf" (?=[efhmnst])({NUMBER_WORDS})(?= |$)", f" {NUMBER}$1")
     return F.trim(F.regexp_replace(counted, rf"({NUMBER}[^ ]+) ({UNITS})(?= |$)", f"$1 {UNIT}$2"))
 
 
