@@ -17,6 +17,8 @@ from surveyspark.sources.tables import read_table
 
 DIMENSIONS = 512
 SYMBOLS = 128  # 0 is a word's edge, a-z have their own, other letters share the rest
+KNOWN_TRIPLES = 100_000  # letter triples whose vectors a worker remembers, 50 MB
+SLICE_BYTES = 1 << 19  # text read at once; it can add a third as many triples
 UNKNOWN = "und"
 _GUESS = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
@@ -35,9 +37,16 @@ class LetterSpace:
         letters = np.array([chr(p).isalpha() for p in points])
         self.symbol[letters] = 27 + points[letters] % (SYMBOLS - 27)
         self.symbol[ord("a") : ord("z") + 1] = np.arange(1, 27)
-        self.letters = np.random.default_rng(7).choice(np.array([-1, 1], np.float32), (SYMBOLS, DIMENSIONS))
+        self.letters = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
+        self.forget()
+
+    def forget(self) -> None:
         self.row = np.full(SYMBOLS**3, -1, np.int32)  # where a triple's vector lies, once it was needed
-        self.vectors = np.zeros((0, DIMENSIONS), np.float32)
+        self.vectors = np.zeros((0, DIMENSIONS), np.int8)
+
+    @property
+    def full(self) -> bool:
+        return len(self.vectors) > KNOWN_TRIPLES
 
     def triples(self, texts: list[str]) -> Iterator[np.ndarray]:
         """For each text, the vector rows of its letter triples; empty without a letter."""
@@ -64,7 +73,7 @@ class LetterSpace:
     def bundle(self, counts: np.ndarray) -> np.ndarray:
         """The sum of the triples' vectors, each times its count."""
         used = np.flatnonzero(counts)
-        return counts[used].astype(np.float32) @ self.vectors[used]
+        return counts[used].astype(np.float32) @ self.vectors[used].astype(np.float32)
 
 
 _space: list[LetterSpace] = []
@@ -79,17 +88,26 @@ def letter_space() -> LetterSpace:
 
 def _bundles_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One bundle for each language that a task has seen."""
-    space, counts = letter_space(), {}
-    for batch in slices(batches, "text"):
+    space, counts, bundles = letter_space(), {}, {}
+
+    def add_up() -> None:
+        for name, found in counts.items():
+            bundles[name] = bundles.get(name, 0) + space.bundle(found).astype(np.float64)
+        counts.clear()
+
+    for batch in slices(batches, "text", SLICE_BYTES):
+        if space.full:
+            add_up()
+            space.forget()
         names = batch.column("lang").to_pylist()
         for name, rows in zip(names, space.triples(batch.column("text").to_pylist()), strict=True):
             known = counts.get(name, np.zeros(0, np.int64))
             found = np.bincount(rows, minlength=len(known))
             found[: len(known)] += known
             counts[name] = found
-    bundles = [space.bundle(c).astype(np.float64) for c in counts.values()]
+    add_up()
     yield pa.RecordBatch.from_arrays(
-        [pa.array(list(counts), pa.string()), pa.array(bundles, pa.list_(pa.float64()))], ["lang", "bundle"])
+        [pa.array(list(bundles), pa.string()), pa.array(list(bundles.values()), pa.list_(pa.float64()))], ["lang", "bundle"])
 
 
 @dataclass(frozen=True)
@@ -107,7 +125,9 @@ class LanguageProfiles:
 
         def guessed(texts: pa.Array) -> pa.Array:
             space, names, scores = letter_space(), [], []
-            for batch in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
+            for batch in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", SLICE_BYTES):
+                if space.full:
+                    space.forget()
                 for rows in space.triples([x or "" for x in batch.column(0).to_pylist()]):
                     if not len(rows) or not languages:
                         names.append(UNKNOWN)

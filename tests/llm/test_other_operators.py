@@ -200,3 +200,20 @@ def test_very_short_items_on_request(documents, spark):
     assert benchmark_matches(documents(enumerate(texts)), items).count() == 0
     got = benchmark_matches(documents(enumerate(texts)), items, min_words=1).collect()
     assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 1), (1, 2)]
+
+
+def test_profiles_do_not_depend_on_what_a_worker_remembers(monkeypatch):
+    import pyarrow as pa
+
+    from surveyspark.llm import language
+
+    rng = np.random.default_rng(1)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9FFF, 400))) for _ in range(40)]  # random letters
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["a", "b"] * 20})
+    monkeypatch.setattr(language, "SLICE_BYTES", 3000)
+    found = []
+    for known in (100_000, 500):
+        monkeypatch.setattr(language, "KNOWN_TRIPLES", known)
+        language.letter_space().forget()
+        found.append(next(language._bundles_by_language(iter([batch]))).to_pydict())
+    assert found[0]["lang"] == found[1]["lang"] and np.allclose(found[0]["bundle"], found[1]["bundle"])
