@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveyspark.llm.packing import _BYTE_NAMES
-from surveyspark.llm.shared import saved
+from surveyspark.llm.shared import held, saved
 from surveyspark.sources.tables import read_table
 
 # The linear program: how often it is solved, its steps, how strongly each step moves the
@@ -172,9 +172,6 @@ def load_encoder(path: str):
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-_encoders: dict[str, object] = {}  # by path; they outlive a task
-
-
 def _pieces(batch: pa.RecordBatch, rows: list[tuple], task: int) -> pa.RecordBatch:
     row, piece, start, length, ids, nth = zip(*rows)
     return pa.RecordBatch.from_arrays(
@@ -188,9 +185,8 @@ def _cutter(tokenizer_path: str, end_id: int, length: int):
         """Pieces of each document, numbered within this task and length.
 
         Ids take two bytes each where that is enough, until they are placed."""
-        if tokenizer_path not in _encoders:
-            _encoders[tokenizer_path] = load_encoder(tokenizer_path)
-        encoder, task = _encoders[tokenizer_path], TaskContext.get().partitionId()
+        encoder = held(f"encoder of {tokenizer_path}", lambda: load_encoder(tokenizer_path))
+        task = TaskContext.get().partitionId()
         seen = [0] * (length + 1)
         for batch in batches:
             rows: list[tuple] = []

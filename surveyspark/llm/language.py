@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from surveyspark.llm.shared import slices
+from surveyspark.llm.shared import held, slices
 from surveyspark.sources.tables import read_table
 
 DIMENSIONS = 512
@@ -76,14 +76,9 @@ class LetterSpace:
         return counts[used].astype(np.float32) @ self.vectors[used].astype(np.float32)
 
 
-_space: list[LetterSpace] = []
-
-
 def letter_space() -> LetterSpace:
     """The worker's letter space, built once and kept between tasks."""
-    if not _space:
-        _space.append(LetterSpace())
-    return _space[0]
+    return held("letters", LetterSpace)
 
 
 def _bundles_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

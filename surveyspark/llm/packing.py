@@ -11,13 +11,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyspark.llm.shared import row_key
+from surveyspark.llm.shared import held, row_key
 from surveyspark.sources.tables import read_table
 
 # Ids of one group of documents kept in a task until they are packed (16 MB).
 GROUP_TOKENS = 1 << 22
-# Words whose ids a worker remembers between tasks (about 250 MB at most).
-KNOWN_WORDS = 1_000_000
+# Words whose ids a worker remembers between tasks (about 175 MB at most).
+KNOWN_WORDS = 700_000
 _PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -96,10 +96,6 @@ class _Known(dict):
         return found
 
 
-# The worker's tokenizers by path; known words outlive a task.
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """A bin and an offset there for each size.
 
@@ -128,9 +124,7 @@ def _packer(tokenizer_path: str, end_id: int, length: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizers.get(tokenizer_path)
-        if tokenizer is None:
-            tokenizer = _tokenizers[tokenizer_path] = WordTokenizer(tokenizer_path)
+        tokenizer = held(f"words of {tokenizer_path}", lambda: WordTokenizer(tokenizer_path))
         first = TaskContext.get().partitionId() << 40  # sequences of this task
         docs: list[pa.Array] = []
         rows: list[tuple] = []  # document in the group, start, ids, ids of its document

@@ -3,7 +3,8 @@ row keys that tell documents apart, and raw bytes of Arrow text columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -55,3 +56,17 @@ def raw_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if offsets[-1] == offsets[0]:
         return np.zeros(0, np.uint8), offsets - offsets[0]
     return np.frombuffer(values.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+_held: dict[str, Any] = {}
+
+
+def held(name: str, build: Callable[[], Any]) -> Any:
+    """What a Python worker keeps between tasks, built when it is first asked for.
+
+    Only the latest is kept: workers outlive the jobs they serve, and what earlier
+    operators remember would add up."""
+    if name not in _held:
+        _held.clear()
+        _held[name] = build()
+    return _held[name]
