@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveyspark.llm.packing import _BYTE_NAMES
-from surveyspark.llm.shared import held, saved
+from surveyspark.llm.shared import kept_by_worker, saved
 from surveyspark.sources.tables import read_table
 
 # The linear program: how often it is solved, its steps, how strongly each step moves the
@@ -185,7 +185,7 @@ def _cutter(tokenizer_path: str, end_id: int, length: int):
         """Pieces of each document, numbered within this task and length.
 
         Ids take two bytes each where that is enough, until they are placed."""
-        encoder = held(f"encoder of {tokenizer_path}", lambda: load_encoder(tokenizer_path))
+        encoder = kept_by_worker(f"encoder of {tokenizer_path}", lambda: load_encoder(tokenizer_path))
         task = TaskContext.get().partitionId()
         seen = [0] * (length + 1)
         for batch in batches:

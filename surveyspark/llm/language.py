@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from surveyspark.llm.shared import held, slices
+from surveyspark.llm.shared import kept_by_worker, slices
 from surveyspark.sources.tables import read_table
 
 DIMENSIONS = 512
@@ -78,7 +78,7 @@ class LetterSpace:
 
 def letter_space() -> LetterSpace:
     """The worker's letter space, built once and kept between tasks."""
-    return held("letters", LetterSpace)
+    return kept_by_worker("letters", LetterSpace)
 
 
 def _bundles_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

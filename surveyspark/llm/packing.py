@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyspark.llm.shared import held, row_key
+from surveyspark.llm.shared import kept_by_worker, row_key
 from surveyspark.sources.tables import read_table
 
 # Ids of one group of documents kept in a task until they are packed (16 MB).
@@ -124,7 +124,7 @@ def _packer(tokenizer_path: str, end_id: int, length: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = held(f"words of {tokenizer_path}", lambda: WordTokenizer(tokenizer_path))
+        tokenizer = kept_by_worker(f"words of {tokenizer_path}", lambda: WordTokenizer(tokenizer_path))
         first = TaskContext.get().partitionId() << 40  # sequences of this task
         docs: list[pa.Array] = []
         rows: list[tuple] = []  # document in the group, start, ids, ids of its document

@@ -61,7 +61,7 @@ def raw_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 _held: dict[str, Any] = {}
 
 
-def held(name: str, build: Callable[[], Any]) -> Any:
+def kept_by_worker(name: str, build: Callable[[], Any]) -> Any:
     """What a Python worker keeps between tasks, built when it is first asked for.
 
     Only the latest is kept: workers outlive the jobs they serve, and what earlier
