@@ -17,6 +17,7 @@ from surveyspark.sources.tables import read_table
 BAND_ROWS = 5
 MISSED = 1e-5  # chance that banding misses a pair which is just similar enough
 FILTER_BITS = 1 << 26  # of the bitmap that marks candidates, 8 MB on every machine
+SKETCHED_BYTES = 1 << 19  # text sketched at once; hashing needs some eighty times its size
 BLOCK = 1024  # documents of one side when members of a large group are compared
 
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -105,7 +106,7 @@ def minima(sets: list[np.ndarray], hashes: int) -> np.ndarray:
 
 def _sketcher(width: int, bands: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SKETCHED_BYTES):
             sets = shingle_sets(batch.column("text"), width)
             full = [i for i, s in enumerate(sets) if len(s)]
             prints = np.zeros((len(sets), 2), np.uint64)
