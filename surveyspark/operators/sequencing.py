@@ -28,8 +28,9 @@ def sequence_within_key(
     key: str,
     order: Sequence[Column | str],
     lead_cols: Sequence[str] = (),
+    number_type: str = "int",
 ) -> DataFrame:
-    """See the module docstring."""
+    """See the module docstring.  Keys of over two billion rows need ``number_type="bigint"``."""
     shared_root(spark)
     cols = df.columns
     sorted_rows = (
@@ -60,7 +61,7 @@ def sequence_within_key(
     )
     joined = local.join(F.broadcast(offsets), ["__pid", key], "left")
     out = [F.col(f"`{c}`") for c in cols]
-    out.append((F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0))).cast("int").alias("seq"))
+    out.append((F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0))).cast(number_type).alias("seq"))
     for c in lead_cols:
         out.append(F.when(F.col("__run_end"), F.col(f"__carry_{c}")).otherwise(F.col(f"__next_{c}")).alias(f"next_{c}"))
     out.append((F.col("__run_end") & F.coalesce(F.col("__last_part"), F.lit(True))).alias("is_last"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveyspark.codebook import SURVEY_COLUMNS
+from surveyspark.sources.workspace import job_dir
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None,
@@ -31,6 +32,14 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", options: Map
     df.write.format(fmt).mode("overwrite").options(**(options or {})).save(path)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the session's shared root and read back, for
+    steps that use it several times."""
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None,
                options: Mapping[str, str] | None = None) -> DataFrame:
     """Load the whole table at ``path``, earlier appends included."""
