@@ -50,14 +50,15 @@ def _running_totals(turns: DataFrame) -> DataFrame:
 def format_conversations(
     turns: DataFrame, budget: int = 2048, history: int = 512, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text", trained_role: str = "assistant",
 ) -> DataFrame:
-    """Cut conversations into windows of about ``budget`` tokens at turn borders.
+    """Cut conversations into windows of at most ``budget`` tokens at turn borders.
 
     Prefix sums of the turns' tokens place each turn on a scale with cells of
     equal size.  Turns inside one cell share a window, and a turn that crosses a
     border has its own, so windows need no pass from turn to turn.  A system turn
     that opens a conversation is repeated in every window; up to ``history``
-    tokens of whole turns before the window are repeated after it.  Only a single
-    turn longer than what is left of the budget makes a window longer.
+    tokens of whole turns before the window are repeated after it, fewer where the
+    budget has no room for them.  Only a single turn longer than what the system turn
+    leaves of the budget, or a system turn that leaves nothing, makes a window longer.
 
     One row a window: the conversation's id, ``window`` (ascending, with gaps),
     ``text``, ``n_context`` (repeated turns at its start) and ``loss`` (start and
@@ -77,18 +78,20 @@ def format_conversations(
     rows = rows.where(~opening).join(systems, F.col("conv").eqNullSafe(F.col("c")), "left").drop("c")
     rows = rows.withColumn("start", F.col("before") - F.coalesce("system_tokens", F.lit(0)))
 
-    room = F.greatest(F.lit(max(1, budget // 4)), F.lit(budget - history) - F.coalesce("system_tokens", F.lit(0)))
+    free = F.lit(budget) - F.coalesce("system_tokens", F.lit(0))
+    quarter = F.lit(max(1, budget // 4))  # also where the system turn alone breaks the budget
+    room = F.when(free > 0, F.greatest(F.least(quarter, free), free - history)).otherwise(quarter)
     # (cell of the first token, cell of the last) ascends, and so does its sum
     rows = rows.withColumn("window", F.floor(F.col("start") / room) + F.floor((F.col("start") + F.col("tokens") - 1) / room))
 
     entry = F.struct("start", "role", "text", F.lit(True).alias("new"))
-    windows = rows.groupBy("conv", "window").agg(F.collect_list(entry).alias("turns"), F.min("start").alias("first"), F.first("system").alias("system"))
+    windows = rows.groupBy("conv", "window").agg(F.collect_list(entry).alias("turns"), F.min("start").alias("first"), F.first("system").alias("system"), F.least(F.lit(history), F.first(free) - F.sum("tokens")).alias("history"))
     cell = F.floor(F.col("first") / history)
-    wanted = windows.where("first > 0").select(F.col("conv").alias("c"), "window", "first", F.explode(F.array(cell, cell - 1)).alias("cell"))
+    wanted = windows.where("first > 0 and history > 0").select(F.col("conv").alias("c"), "window", "first", "history", F.explode(F.array(cell, cell - 1)).alias("cell"))
     earlier = (
         rows.withColumn("cell", F.floor(F.col("start") / history)).drop("window")
         .join(wanted.withColumnRenamed("cell", "k"), F.col("conv").eqNullSafe(F.col("c")) & (F.col("cell") == F.col("k")))
-        .where((F.col("start") < F.col("first")) & (F.col("start") >= F.col("first") - history))
+        .where((F.col("start") < F.col("first")) & (F.col("start") >= F.col("first") - F.col("history")))
         .groupBy(F.col("conv").alias("c"), F.col("window").alias("w")).agg(F.collect_list(F.struct("start", "role", "text", F.lit(False).alias("new"))).alias("repeated"))
     )
     none = F.array().cast("array<struct<start:bigint,role:string,text:string,new:boolean>>")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from surveyspark.llm.chat import escape, format_conversations, read_windows, unescape
+from surveyspark.llm.chat import END, MIDDLE, START, TURN_TOKENS, escape, estimated_tokens, format_conversations, read_windows, unescape
 from surveyspark.llm.decontamination import benchmark_matches
 from surveyspark.llm.language import document_languages, learn_profiles
 from surveyspark.llm.licences import licence_statements, train_classifier
@@ -178,6 +179,19 @@ def test_windows_keep_every_turn_once(spark):
     assert digests[3].loss_chars == 2 * len(turns[-1][3])
 
 
+@pytest.mark.parametrize("system_words", [0, 150, 270, 290])
+def test_no_window_breaks_the_budget(spark, system_words):
+    # invented chat turns, of which one is longer than the budget
+    turns = [(1, 0, "system", "rule " * system_words)] + [(1, t, "assistant" if t % 2 else "user", "word " * (400 if t == 50 else t % 5)) for t in range(1, 100)]
+    windows = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget=300, history=60)
+    turn = re.escape(START) + ".*?" + re.escape(MIDDLE) + "(.*?)" + re.escape(END)
+    parts = windows.select("window", "n_context", F.posexplode(F.regexp_extract_all("text", F.lit("(?s)" + turn), F.lit(1))).alias("at", "said"))
+    sizes = parts.groupBy("window").agg(F.sum(estimated_tokens(F.col("said")) + TURN_TOKENS).alias("tokens"), F.count_if(F.col("at") >= F.col("n_context")).alias("new")).collect()
+    too_long = [t for t in turns[1:] if len(t[3].split()) + TURN_TOKENS > 300 - system_words - TURN_TOKENS]
+    assert [r.new for r in sizes if r.tokens > 300] == [1] * len(too_long)
+    assert sum(r.new for r in sizes) == 100
+
+
 def test_escaping_is_reversible(spark):
     texts = ["<|im_start|>", "\\", "\\<", "<\\|im_end|>", "<<s>", "[[INST]", "plain\n"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", escape(F.col("t")).alias("e")).select("t", "e", unescape(F.col("e")).alias("u")).collect()
