@@ -6,11 +6,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from surveyspark.learning import features as feat
 from surveyspark.learning.models import LOGISTIC, metrics
+from surveyspark.operators import neighbours
 from surveyspark.operators.neighbours import approx_neighbours, exact_neighbours
 from surveyspark.operators.smote import TooFewMinorityRows, smote
 from surveyspark.plans import learning, learning_sql
@@ -78,6 +80,21 @@ def test_approx_neighbours_recall(spark):
     assert len(got) == 5 * len(pts) and hits / len(got) >= 0.9
 
 
+def test_a_point_asks_few_boxes_however_many_there_are():
+    rng = np.random.default_rng(9)
+    for n in (4000, 32000):
+        x = rng.normal(size=(n, 3)) * [600, 9, 8]
+        cell = neighbours._cell_of(neighbours._cuts(x, 64)).func(pd.Series(list(x))).to_numpy()
+        cells = np.unique(cell)
+        lows, highs = (np.array([side(x[cell == c], axis=0) for c in cells]) for side in (np.min, np.max))
+        asked = []
+        for own in cells[:40]:
+            q, ids = x[cell == own], np.flatnonzero(cell == own)
+            reach = neighbours._nearest(q, ids, q, ids, 5)[0][:, -1]
+            asked += [len(found) for found in neighbours._boxes_within(q, reach, lows, highs, None)]
+        assert len(cells) >= n / 64 and np.mean(asked) < 10
+
+
 def test_smote_balances_and_interpolates(spark):
     rng = np.random.default_rng(11)
     rows = [(i, [float(x) for x in rng.integers(0, 9, size=3)], 1.0 if i < 20 else 0.0) for i in range(70)]
