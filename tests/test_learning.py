@@ -184,3 +184,37 @@ def test_network_does_not_depend_on_partitions(spark):
     few, many = (adam_mlp.train(spark, df.repartition(n), (16, 8), epochs=4, batch_size=32, seed=1, shard_rows=100) for n in (2, 15))
     assert all(np.allclose(a, b) for a, b in zip(few.weights, many.weights))
     assert few.history[-1]["loss"] == pytest.approx(adam_mlp.evaluate(few, df)["loss"])
+
+
+def test_an_epoch_is_one_job_and_matches_plain_steps(spark):
+    from surveyspark.learning import adam_mlp
+
+    # Made-up rows for the test, few enough for one shard.
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(300, 3))
+    rows = [([float(v) for v in r], float(r[0] > 0)) for r in x]
+    df = spark.createDataFrame(rows, "features ARRAY<DOUBLE>, label DOUBLE").coalesce(1)
+
+    def jobs(epochs):
+        spark.sparkContext.setJobGroup(f"{epochs} epochs", "")
+        model = adam_mlp.train(spark, df, (8,), epochs=epochs, seed=1, validation=df)
+        assert all(h["val_loss"] == pytest.approx(h["loss"]) for h in model.history)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{epochs} epochs"))
+
+    assert jobs(6) - jobs(2) == 4
+
+    # One batch: Adam's first step moves each weight by the rate against its gradient's sign.
+    sizes, y = [3, 8, 1], (x[:, 0] > 0).astype(float)
+    start = np.concatenate([part.ravel() for pair in zip(*adam_mlp._init(sizes, 1)) for part in pair])
+    state = np.stack([start, 0 * start, 0 * start])
+
+    def loss(flat):
+        return adam_mlp._measured(x, y, flat, sizes)[1] / len(y)
+
+    adam_mlp._adam(x, y, state, 0, sizes, len(y), 0.001)
+    for i in range(len(start)):
+        nudge = np.zeros(len(start))
+        nudge[i] = 1e-5
+        slope = (loss(start + nudge) - loss(start - nudge)) / 2e-5
+        if abs(slope) > 1e-3:
+            assert state[0][i] - start[i] == pytest.approx(-0.001 * np.sign(slope), rel=1e-2)
