@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from surveyspark.llm.components import connected_components
 from surveyspark.llm.lines import drop_repeated_lines
 from surveyspark.llm.near_duplicates import _mostly_among, near_duplicate_groups
+from surveyspark.llm import suffixes
 from surveyspark.llm.suffixes import drop_repeated_passages
 
 
@@ -139,3 +142,19 @@ def test_few_rows_pass_the_bitmap_and_all_wanted_ones(spark):
     passed = {r.id for r in _mostly_among(rows, wanted, "id").collect()}
     assert passed >= set(range(0, 20_000, 97)) and len(passed) < 250
     assert _mostly_among(rows, wanted.limit(0), "id").count() == 0
+
+
+def test_windows_are_named_in_small_pieces(monkeypatch):
+    rng = np.random.default_rng(2)
+    data = rng.integers(0, 256, 1003).astype(np.uint8)
+    padded = data.tobytes() + bytes(8)
+    assert suffixes._words(data).tolist() == [int.from_bytes(padded[i:i + 8], "big") for i in range(len(data))]
+    # Made-up texts for the test, in all larger than what is named at once.
+    texts = pa.array(["".join(map(chr, rng.integers(97, 123, 3000))) for _ in range(100)])
+    sizes, named = [], suffixes.Passages._names
+    monkeypatch.setattr(suffixes.Passages, "_names", staticmethod(lambda piece, length: sizes.append(len(piece)) or named(piece, length)))
+    pieces = suffixes.Passages(texts, 50)
+    assert sum(sizes) == 300000 and max(sizes) <= 1 << 17
+    monkeypatch.setattr(suffixes, "SLICE_BYTES", 1 << 30)
+    whole = suffixes.Passages(texts, 50)
+    assert all((getattr(pieces, part) == getattr(whole, part)).all() for part in ("names", "starts", "counts", "docs"))
