@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveyspark.learning import features as feat
-from surveyspark.learning.models import LOGISTIC, metrics
+from surveyspark.learning.models import LOGISTIC, ModelSpec, metrics
 from surveyspark.operators import neighbours
 from surveyspark.operators.neighbours import approx_neighbours, exact_neighbours
 from surveyspark.operators.smote import TooFewMinorityRows, smote
@@ -218,3 +218,29 @@ def test_an_epoch_is_one_job_and_matches_plain_steps(spark):
         slope = (loss(start + nudge) - loss(start - nudge)) / 2e-5
         if abs(slope) > 1e-3:
             assert state[0][i] - start[i] == pytest.approx(-0.001 * np.sign(slope), rel=1e-2)
+
+
+def test_learning_computes_its_rows_and_neighbours_once(spark, monkeypatch):
+    from surveyspark.operators import smote as oversampling
+
+    # Made-up rows for the test: a quarter have label 1.
+    rng = np.random.default_rng(13)
+    rows = [(i, [float(v) for v in rng.integers(0, 9, size=3)], float(i % 4 == 0)) for i in range(400)]
+    computed = {name: spark.sparkContext.accumulator(0) for name in ("rows", "neighbours")}
+
+    def counted(df, name):
+        def count(frames, seen=computed[name]):
+            for pdf in frames:
+                seen.add(len(pdf))
+                yield pdf
+
+        return df.mapInPandas(count, df.schema)
+
+    search = oversampling.exact_neighbours
+    monkeypatch.setattr(oversampling, "exact_neighbours", lambda *args, **kw: counted(search(*args, **kw), "neighbours"))
+    source = counted(spark.createDataFrame(rows, "resp_id BIGINT, features ARRAY<DOUBLE>, label DOUBLE"), "rows")
+    train, _, test = learning.split_rows(source, with_validation=False)
+    points = train.where("label = 1").count()
+    model, n_train, _ = learning.fitted_model(spark, train, ModelSpec("adam", (4,), max_iter=2))
+    assert learning.held_out_metrics(model, n_train, test).first().n_test == test.count()
+    assert (computed["rows"].value, computed["neighbours"].value) == (len(rows), 5 * points)
