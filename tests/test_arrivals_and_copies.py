@@ -94,3 +94,10 @@ def test_rows_without_a_fitting_donor_stay(spark):
     got = imputation.fill_from_donors(spark, spark.createDataFrame(rows, "resp_id BIGINT, a INT, b INT, c INT"), ["a", "b", "c"], ["a", "b"])
     assert {r.resp_id: tuple(r)[1:] for r in got.collect()} == {
         1: (None, 0, 1, 1, 5), 2: (None, 0, 1, 2, 6), 3: (1, 2, 1, 1, 5), 6: (2, 2, 1, 2, 6), 7: (1, 2, 1, 1, 5), 4: (1, 2, 1, 1, 7), 5: (None, 0, 9, 1, None)}
+
+
+def test_keys_of_similar_interviews_are_compared_where_they_are_made(spark):
+    people = spark.createDataFrame([(1, 1, 1.0, 2.0), (2, 1, 1.0, 3.0)], "resp_id BIGINT, year INT, x DOUBLE, y DOUBLE")
+    plan = copied_interviews.similar_interviews(people, ["x", "y"], "year")._jdf.queryExecution().executedPlan().toString()
+    before, *others = plan.split("Generate inline")
+    assert others and "Exchange" not in before[before.rindex("Window"):]
