@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveyspark.codebook import STRICT_CODEBOOK, SURVEY_COLUMNS, Codebook
-from surveyspark.functions.codes import any_of, is_missing, is_whole_number, raw_drop_condition, recode_rule
+from surveyspark.functions.codes import is_missing, is_whole_number, raw_drop_condition, recode_rule
 from surveyspark.operators.sequencing import sequence_within_key
 from surveyspark.plans.cleaning import responses
 from surveyspark.sources.store import written
@@ -22,12 +22,10 @@ def usable_answers(codebook: Codebook) -> list[Column]:
     kind = "int" if codebook.integer_output else "double"
     out = []
     for rule in codebook.rules:
-        faults = [is_missing(rule.column)]
-        if codebook.require_whole_numbers:
-            faults.append(~is_whole_number(F.col(rule.column)))
+        usable = [is_whole_number(F.col(rule.column)) if codebook.require_whole_numbers else ~is_missing(rule.column)]
         if (drop := raw_drop_condition(rule)) is not None:
-            faults.append(drop)
-        out.append(F.when(~any_of(faults), recode_rule(rule)).cast(kind).alias(rule.column))
+            usable.append(~drop)
+        out.append(F.when(F.forall(F.array(*usable), lambda ok: ok), recode_rule(rule)).cast(kind).alias(rule.column))
     return out
 
 
