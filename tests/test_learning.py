@@ -220,6 +220,22 @@ def test_an_epoch_is_one_job_and_matches_plain_steps(spark):
             assert state[0][i] - start[i] == pytest.approx(-0.001 * np.sign(slope), rel=1e-2)
 
 
+def test_networks_train_in_single_precision():
+    from surveyspark.learning import adam_mlp
+
+    # Made-up rows for the test.
+    rows = pd.DataFrame({"shard": 0, "features": [[float(i), 2.0 * i] for i in range(8)], "label": [0.0, 1.0] * 4})
+    shard = next(adam_mlp._packer(np.zeros(2), np.ones(2), 100)(iter([rows]))).iloc[0]
+    assert (len(shard.x), len(shard.y)) == (8 * 2 * 4, 8 * 4)
+    sizes, start = [2, 4, 1], np.random.default_rng(14).normal(size=17)
+    state = np.stack([start, 0 * start, 0 * start])
+    single = state.astype(np.float32)
+    x, y = np.stack(rows["features"].to_numpy()), rows["label"].to_numpy()
+    adam_mlp._adam(x, y, state, 0, sizes, 4, 0.001)
+    adam_mlp._adam(np.frombuffer(shard.x, np.float32).reshape(8, 2), np.frombuffer(shard.y, np.float32), single, 0, sizes, 4, 0.001)
+    assert np.allclose(single[0], state[0], atol=1e-5)
+
+
 def test_learning_computes_its_rows_and_neighbours_once(spark, monkeypatch):
     from surveyspark.operators import smote as oversampling
 
