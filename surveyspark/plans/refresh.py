@@ -19,7 +19,7 @@ from surveyspark.functions.rates import percent
 from surveyspark.operators.cleaning import clean
 from surveyspark.operators.summaries import order_by_keys
 from surveyspark.plans.cleaning import responses
-from surveyspark.plans.corrections import landed_respondents, present, record_changes, respondent_table, with_changes
+from surveyspark.plans.corrections import present, record_changes, respondent_table, unchanged, with_changes
 from surveyspark.sources.keyed import KeyedTable
 from surveyspark.sources.store import overwrite_table
 from surveyspark.sources.workspace import job_dir
@@ -92,13 +92,17 @@ def write_reports(values: DataFrame, out_root: str) -> None:
 
 
 def changed_respondents(table: KeyedTable, since: int, until: int) -> DataFrame:
-    """Old rows (``sign`` -1) and new rows (1) of respondents changed in between."""
+    """Old rows (``sign`` -1) and new rows (1) of respondents changed in between.
+
+    A merge marks each row that it changes, so only marked rows are compared.  Rows
+    without a respondent match none and count as changed."""
     buckets = table.changed_buckets(since, until)
     old, new = table.read(since, buckets), table.read(until, buckets)
-    same = (old["resp_id"] == new["resp_id"]) & old["last_change_id"].eqNullSafe(new["last_change_id"])
-    gone = old.join(new.select("resp_id", "last_change_id"), same, "left_anti").withColumn("sign", F.lit(-1))
-    come = new.join(old.select("resp_id", "last_change_id"), same, "left_anti").withColumn("sign", F.lit(1))
-    return gone.unionByName(come)
+    known = old.where("last_change_id is not null").select("resp_id", "last_change_id")
+    come = new.where("last_change_id is not null or resp_id is null").join(known, ["resp_id", "last_change_id"], "left_anti")
+    keys = come.select(F.col("resp_id").alias("changed_id"))
+    gone = old.join(keys, F.col("resp_id").eqNullSafe(F.col("changed_id")), "left_semi")
+    return gone.withColumn("sign", F.lit(-1)).unionByName(come.withColumn("sign", F.lit(1)))
 
 
 def current_totals(table: KeyedTable, totals_path: str) -> DataFrame:
@@ -131,7 +135,7 @@ def refresh_reports(spark: SparkSession, landed: DataFrame, changes: DataFrame,
     ``key_3``, ``value_before`` and ``value_after``."""
     table, totals_path = respondent_table(spark, os.path.join(root, "respondents")), os.path.join(root, "report_totals")
     if table.version is None:
-        table.replace(landed_respondents(landed))
+        table.replace(unchanged(landed), copies=True)
     before = report_values(current_totals(table, totals_path)).select("report", *KEYS, F.col("value").alias("value_before"), F.lit(None).cast("double").alias("value_after"))
     table.merge(changes, with_changes)
     values = report_values(current_totals(table, totals_path))

@@ -68,3 +68,10 @@ def test_only_changed_respondents_are_read_again(spark, sf0001, scratch):
     refresh.refresh_reports(spark, landed, one, scratch)
     changed = refresh.changed_respondents(table, 1, 2)
     assert sorted(r.sign for r in changed.collect()) == [-1, 1] and len(table.changed_buckets(1, 2)) == 1
+
+
+def test_landed_copies_become_one_row(spark, scratch):
+    # Made-up rows for the test: each key comes three times.
+    rows = spark.range(60).selectExpr("id % 20 AS resp_id", "id % 20 * 2 AS answer")
+    table = refresh.respondent_table(spark, scratch)
+    assert sorted(map(tuple, table.replace(rows, copies=True).collect())) == [(i, 2 * i) for i in range(20)]
