@@ -220,6 +220,14 @@ def test_an_epoch_is_one_job_and_matches_plain_steps(spark):
             assert state[0][i] - start[i] == pytest.approx(-0.001 * np.sign(slope), rel=1e-2)
 
 
+def test_oversampling_joins_points_by_shuffles(spark, capsys):
+    # Made-up rows for the test: a quarter have label 1.
+    rows = [(i, [float(i % 7), float(i % 11)], float(i % 4 == 0)) for i in range(80)]
+    smote(spark, spark.createDataFrame(rows, "resp_id BIGINT, features ARRAY<DOUBLE>, label DOUBLE")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and plan.count("BroadcastHashJoin") <= 1  # the offsets of numbered rows
+
+
 def test_networks_train_in_single_precision():
     from surveyspark.learning import adam_mlp
 
